@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch
+from eventide.operators.events import distinct_events
+from eventide.plans import audits, reports
 from eventide.operators.flatten import flatten_events as flatten
 from eventide.plans.pipeline import (DayPaths, backfill_day_range as backfill,
                                      daily_run as run_day, extract_day, resolve_extract_days)
@@ -198,3 +200,194 @@ def backfill_day_range(spark, tables_dir, first: str = BACKFILL_FIRST,
     paths = DayPaths.under(work, _published_fact(spark, tables_dir, work))
     backfill(spark, table(spark, tables_dir, "raw_events"), paths, first, last)
     return read_fact(spark, paths.fact_path)
+
+
+# ------------------------------------------------------------------ reports
+
+def _events(spark, tables_dir) -> DataFrame:
+    return distinct_events(table(spark, tables_dir, "raw_events"))
+
+
+def daily_event_counts(spark, tables_dir):
+    """Events, clients and anonymous events per day and event name."""
+    return reports.daily_event_counts(_events(spark, tables_dir))
+
+
+def daily_active_clients(spark, tables_dir):
+    """Clients, active clients and members per day."""
+    return reports.daily_active_clients(_events(spark, tables_dir))
+
+
+def session_summary(spark, tables_dir):
+    """One row per reported session."""
+    return reports.session_summary(_events(spark, tables_dir))
+
+
+def daily_session_metrics(spark, tables_dir):
+    """Session metrics per day of session start."""
+    return reports.daily_session_metrics(reports.session_summary(_events(spark, tables_dir)))
+
+
+def landing_page_report(spark, tables_dir):
+    """Sessions, single-page sessions and bounce rate per entry page."""
+    return reports.landing_page_report(reports.session_summary(_events(spark, tables_dir)))
+
+
+def page_performance(spark, tables_dir):
+    """Views, readers, entrances and engagement per page."""
+    return reports.page_performance(_events(spark, tables_dir))
+
+
+def category_daily_views(spark, tables_dir):
+    """Page views and readers per day and content category."""
+    return reports.category_daily_views(_events(spark, tables_dir))
+
+
+def traffic_source_report(spark, tables_dir):
+    """Clients, new clients, sessions and events per acquisition source."""
+    return reports.traffic_source_report(_events(spark, tables_dir))
+
+
+def campaign_report(spark, tables_dir):
+    """Sessions, clients, sign-ups and purchases per campaign."""
+    return reports.campaign_report(_events(spark, tables_dir))
+
+
+def device_breakdown(spark, tables_dir):
+    """Clients and events per day and device."""
+    return reports.device_breakdown(_events(spark, tables_dir))
+
+
+def geo_breakdown(spark, tables_dir):
+    """Clients, sessions and events per continent and country."""
+    return reports.geo_breakdown(_events(spark, tables_dir))
+
+
+def new_vs_returning_clients(spark, tables_dir):
+    """New and returning clients per day."""
+    return reports.new_vs_returning_clients(_events(spark, tables_dir))
+
+
+def first_touch_retention(spark, tables_dir):
+    """Weekly retention by first-visit cohort."""
+    return reports.first_touch_retention(_events(spark, tables_dir))
+
+
+def referrer_transitions(spark, tables_dir):
+    """Referrer-to-page navigation counts."""
+    return reports.referrer_transitions(_events(spark, tables_dir))
+
+
+def member_activity(spark, tables_dir):
+    """Activity summary per signed-in member."""
+    return reports.member_activity(_events(spark, tables_dir))
+
+
+def conversion_funnel(spark, tables_dir):
+    """Sessions per day reaching each funnel step in order."""
+    return reports.conversion_funnel(_events(spark, tables_dir))
+
+
+def purchase_revenue_daily(spark, tables_dir):
+    """Purchases, buyers, units and revenue per day."""
+    return reports.purchase_revenue_daily(_events(spark, tables_dir))
+
+
+def plan_sales(spark, tables_dir):
+    """Units, revenue and orders per purchased item."""
+    return reports.plan_sales(_events(spark, tables_dir))
+
+
+def consent_share_daily(spark, tables_dir):
+    """Share of events without analytics consent per day."""
+    return reports.consent_share_daily(_events(spark, tables_dir))
+
+
+def member_tier_latest(spark, tables_dir):
+    """Latest membership tier and newsletter choice per member."""
+    return reports.member_tier_latest(table(spark, tables_dir, "raw_events"))
+
+
+def top_articles_daily(spark, tables_dir):
+    """Each day's ten most viewed articles."""
+    return reports.top_articles_daily(_events(spark, tables_dir))
+
+
+def hourly_traffic_profile(spark, tables_dir):
+    """Traffic per property-zone hour and platform."""
+    return reports.hourly_traffic_profile(_events(spark, tables_dir))
+
+
+def search_terms_report(spark, tables_dir):
+    """Searches and clients per normalised search term."""
+    return reports.search_terms_report(_events(spark, tables_dir))
+
+
+def sessionize_by_inactivity(spark, tables_dir):
+    """Sessions derived from 30-minute inactivity gaps."""
+    return reports.sessionize_by_inactivity(_events(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ audits
+
+def landing_file_manifest(spark, tables_dir):
+    """One row per landed file."""
+    return audits.landing_file_manifest(table(spark, tables_dir, "raw_events"))
+
+
+def shard_day_quarantine(spark, tables_dir):
+    """Landed rows of another day, written to a quarantine table and returned."""
+    path = new_work_dir(spark, "quarantine")
+    return audits.shard_day_quarantine(table(spark, tables_dir, "raw_events"), path)
+
+
+def relanding_diff(spark, tables_dir):
+    """Rows added and lost by each extract attempt."""
+    return audits.relanding_diff(table(spark, tables_dir, "raw_events"))
+
+
+def late_event_report(spark, tables_dir):
+    """Late-arriving events per landed day."""
+    return audits.late_event_report(table(spark, tables_dir, "raw_events"))
+
+
+def duplicate_event_audit(spark, tables_dir):
+    """Exact and re-sent repeats per landed day."""
+    return audits.duplicate_event_audit(table(spark, tables_dir, "raw_events"))
+
+
+def incomplete_event_audit(spark, tables_dir):
+    """Staged events the flatten drops, by missing record, per day."""
+    return audits.incomplete_event_audit(table(spark, tables_dir, "staged_events"))
+
+
+def text_overflow_audit(spark, tables_dir):
+    """Text fields exceeding their fact-table widths."""
+    return audits.text_overflow_audit(table(spark, tables_dir, "raw_events"))
+
+
+def param_key_profile(spark, tables_dir):
+    """Profile of every parameter key in landed events."""
+    return audits.param_key_profile(_events(spark, tables_dir))
+
+
+def record_field_drift(spark, tables_dir):
+    """Top-level fields present in each staged JSON record column."""
+    return audits.record_field_drift(table(spark, tables_dir, "staged_events"))
+
+
+def staging_json_quarantine(spark, tables_dir):
+    """Staged rows with unparsable JSON records, written to a quarantine table and returned."""
+    path = new_work_dir(spark, "json-quarantine")
+    return audits.staging_json_quarantine(table(spark, tables_dir, "staged_events"), path)
+
+
+def fact_partition_profile(spark, tables_dir):
+    """Profile of each day partition of the published fact table."""
+    return audits.fact_partition_profile(table(spark, tables_dir, "fact_history"))
+
+
+def reconcile_landing_to_fact(spark, tables_dir):
+    """Published fact rows against what the latest landing would publish, per day."""
+    return audits.reconcile_landing_to_fact(table(spark, tables_dir, "raw_events"),
+                                            table(spark, tables_dir, "fact_history"))
