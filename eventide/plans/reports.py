@@ -379,15 +379,14 @@ def sessionize_by_inactivity(events: DataFrame, gap_micros: int = INACTIVITY_GAP
     previous non-empty bucket, and session numbers are offset by the starts
     counted in earlier buckets (a small per-client series of bucket rows).
     """
-    e = events.filter(F.col("user_pseudo_id").isNotNull()).select(
+    base = events.filter(F.col("user_pseudo_id").isNotNull()).select(
         "user_pseudo_id", "event_timestamp", param("ga_session_id", "int").alias("sid"),
         floor_div("event_timestamp", bucket_micros).alias("bucket"))
     in_bucket = Window.partitionBy("user_pseudo_id", "bucket").orderBy("event_timestamp")
-    e = e.withColumn("prev", F.lag("event_timestamp").over(in_bucket))
-    e = e.withColumn("starts_here",
-                     (F.col("prev").isNotNull()
-                      & (F.col("event_timestamp") - F.col("prev") > gap_micros)).cast("int"))
-    buckets = e.groupBy("user_pseudo_id", "bucket").agg(
+    gap_before = F.col("event_timestamp") - F.lag("event_timestamp").over(in_bucket)
+    inner = base.withColumn("starts_here", F.coalesce((gap_before > gap_micros).cast("int"),
+                                                      F.lit(0)))
+    buckets = inner.groupBy("user_pseudo_id", "bucket").agg(
         F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts"),
         F.sum("starts_here").alias("inner_starts"))
     per_client = Window.partitionBy("user_pseudo_id").orderBy("bucket")
@@ -398,11 +397,14 @@ def sessionize_by_inactivity(events: DataFrame, gap_micros: int = INACTIVITY_GAP
     buckets = buckets.withColumn(
         "offset", F.coalesce(F.sum(F.col("inner_starts") + F.col("first_starts")).over(
             per_client.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    e = e.join(buckets.select("user_pseudo_id", "bucket", "first_ts", "first_starts", "offset"),
-               ["user_pseudo_id", "bucket"])
-    first = F.col("prev").isNull()
-    start_flag = F.when(first, F.col("first_starts")).otherwise(F.col("starts_here"))
-    running = F.sum(start_flag).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    e = base.join(buckets.select("user_pseudo_id", "bucket", "first_starts", "offset"),
+                  ["user_pseudo_id", "bucket"])
+    # The start flag and the running count are computed over one sort of the
+    # bucket, so events with equal timestamps are ordered the same way in both.
+    e = e.withColumn("gap", gap_before)
+    e = e.withColumn("flag", F.when(F.col("gap").isNull(), F.col("first_starts"))
+                     .otherwise((F.col("gap") > gap_micros).cast("int")))
+    running = F.sum("flag").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     e = e.withColumn("session_index", (F.col("offset") + running).cast("int"))
     return e.groupBy("user_pseudo_id", "session_index").agg(
         F.timestamp_micros(F.min("event_timestamp")).alias("start_time"),
