@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import epoch
 from eventide.operators.events import distinct_events
-from eventide.plans import audits, reports
+from eventide.plans import audits, graphs, reports, sketches
 from eventide.operators.flatten import flatten_events as flatten
 from eventide.plans.pipeline import (DayPaths, backfill_day_range as backfill,
                                      daily_run as run_day, extract_day, resolve_extract_days)
@@ -391,3 +391,35 @@ def reconcile_landing_to_fact(spark, tables_dir):
     """Published fact rows against what the latest landing would publish, per day."""
     return audits.reconcile_landing_to_fact(table(spark, tables_dir, "raw_events"),
                                             table(spark, tables_dir, "fact_history"))
+
+
+# ------------------------------------------------------------------ sketches and graphs
+
+def approx_daily_clients(spark, tables_dir):
+    """Rows and estimated distinct clients per day, from a mergeable sketch."""
+    return sketches.approx_daily_clients(table(spark, tables_dir, "raw_events"))
+
+
+def approx_engagement_quantiles(spark, tables_dir):
+    """Approximate engagement-time quantiles per day."""
+    return sketches.approx_engagement_quantiles(_events(spark, tables_dir))
+
+
+def approx_top_pages(spark, tables_dir):
+    """Heavy-hitter pages by page views with approximate counts."""
+    return sketches.approx_top_pages(_events(spark, tables_dir))
+
+
+def approx_distinct_param_values(spark, tables_dir):
+    """Estimated distinct text values per parameter key."""
+    return sketches.approx_distinct_param_values(table(spark, tables_dir, "raw_events"))
+
+
+def identity_stitching(spark, tables_dir):
+    """Clients linked into people through shared signed-in members."""
+    return graphs.identity_stitching(table(spark, tables_dir, "raw_events"))
+
+
+def navigation_pagerank(spark, tables_dir):
+    """PageRank of pages over the navigation graph."""
+    return graphs.navigation_pagerank(reports.referrer_transitions(_events(spark, tables_dir)))

@@ -15,7 +15,11 @@ _SCALAR_JSON_TYPES = "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')"
 _HOURS_8 = 8 * 3_600_000_000
 
 
-def _width(expr: str, width: int) -> str:
+def _width(expr: str, width: int, overflow: str = "null") -> str:
+    if overflow == "truncate":
+        return f"CASE WHEN length({expr}) > 0 THEN substring({expr}, 1, {width}) END"
+    if overflow == "keep":
+        return f"nullif({expr}, '')"
     return f"CASE WHEN length({expr}) BETWEEN 1 AND {width} THEN {expr} END"
 
 
@@ -43,27 +47,42 @@ def _aggregates(spec: FlattenSpec) -> list[str]:
         slot = "sv" if p.slot == "string" else "iv"
         aggs.append(f"max(CASE WHEN e.key = '{p.key}' THEN e.{slot} END) AS {p.name}")
     aggs.append(f"max(CASE WHEN e.key = '{spec.session_key}' THEN e.sv END) AS session_sv")
+    aggs.append(f"max(CASE WHEN e.key = '{spec.session_key}' THEN e.iv END) AS session_iv")
     return aggs
 
 
 def _finish(spec: FlattenSpec, keys: list[str]) -> str:
+    shift = f" - {_HOURS_8}" if spec.zone_mode == "relabel" else ""
     cols = ["event_date",
-            f"make_timestamp(event_timestamp - {_HOURS_8}) AS event_time",
-            f"make_timestamp(user_first_touch_timestamp - {_HOURS_8}) AS user_first_touch_timestamp"]
+            f"make_timestamp(event_timestamp{shift}) AS event_time",
+            f"make_timestamp(user_first_touch_timestamp{shift}) AS user_first_touch_timestamp"]
     cols += keys[3:]
     cols += [p.name for p in spec.pivots]
-    cols.append("nullif(concat_ws('', user_pseudo_id, session_sv), '') AS user_session")
+    session = ("coalesce(session_sv, CAST(session_iv AS VARCHAR))"
+               if spec.session_slot == "either" else "session_sv")
+    cols.append(f"nullif(concat_ws('', user_pseudo_id, {session}), '') AS user_session")
     return ",\n  ".join(cols)
 
 
+def _grouping(spec: FlattenSpec, keys: list[str]) -> tuple[str, str]:
+    """Grouping columns and join type: events keep their own row when not collapsed."""
+    group = ", ".join((["rid"] if not spec.collapse else []) + keys)
+    join = "LEFT JOIN" if spec.keep_incomplete else "JOIN"
+    return group, join
+
+
 def flatten_staged_events_sql(spec: FlattenSpec = DEFAULT_SPEC, table: str = "staged_events") -> str:
     """Flatten of staging (records as JSON text) with the default rules."""
-    scalars = [f"{_width(c, spec.text_width)} AS {c}" for c in spec.scalar_columns]
-    extracts = [f"{_width(_json_text(e.record[0] + '_doc', e.path), e.width)} AS {e.name}"
+    o = spec.overflow
+    scalars = [f"{_width(c, spec.text_width, o)} AS {c}" for c in spec.scalar_columns]
+    extracts = [f"{_width(_json_text(e.record[0] + '_doc', e.path), e.width, o)} AS {e.name}"
                 for e in spec.extracts]
     keys = (["event_date", "event_timestamp", "user_first_touch_timestamp"]
             + list(spec.scalar_columns) + [e.name for e in spec.extracts])
     w = spec.text_width
+    group, join = _grouping(spec, keys)
+    keep = ("" if spec.keep_incomplete else
+            "WHERE g_doc IS NOT NULL AND d_doc IS NOT NULL AND t_doc IS NOT NULL AND p_doc IS NOT NULL")
     return f"""
 WITH docs AS (
   SELECT row_number() OVER () AS rid, event_date, event_timestamp, user_first_touch_timestamp,
@@ -77,7 +96,7 @@ events AS (
     {', '.join(scalars)},
     {', '.join(extracts)}
   FROM docs
-  WHERE g_doc IS NOT NULL AND d_doc IS NOT NULL AND t_doc IS NOT NULL AND p_doc IS NOT NULL
+  {keep}
 ),
 elements AS (
   SELECT rid, unnest(CASE WHEN json_type(p_doc) = 'ARRAY' THEN json_extract(p_doc, '$[*]')
@@ -86,16 +105,16 @@ elements AS (
 ),
 params AS (
   SELECT rid,
-    {_width(_json_text('el', ('key',)), w)} AS key,
-    {_width(_json_text('el', ('value', 'string_value')), w)} AS sv,
+    {_width(_json_text('el', ('key',)), w, o)} AS key,
+    {_width(_json_text('el', ('value', 'string_value')), w, o)} AS sv,
     {_json_int('el', ('value', 'int_value'))} AS iv
   FROM elements
 ),
 grouped AS (
-  SELECT {', '.join(keys)},
+  SELECT {group},
     {', '.join(_aggregates(spec))}
-  FROM events JOIN params e USING (rid)
-  GROUP BY ALL
+  FROM events {join} params e USING (rid)
+  GROUP BY {group}
 )
 SELECT
   {_finish(spec, keys)}
@@ -155,4 +174,10 @@ FROM grouped
 
 
 FLATTEN_STAGED_EVENTS_SQL = flatten_staged_events_sql()
+FLATTEN_KEEP_INCOMPLETE_SQL = flatten_staged_events_sql(DEFAULT_SPEC.with_options(keep_incomplete=True))
+FLATTEN_UNCOLLAPSED_SQL = flatten_staged_events_sql(DEFAULT_SPEC.with_options(collapse=False))
+FLATTEN_TRUE_INSTANT_SQL = flatten_staged_events_sql(DEFAULT_SPEC.with_options(zone_mode="convert"))
+FLATTEN_TRUNCATE_TEXT_SQL = flatten_staged_events_sql(DEFAULT_SPEC.with_options(overflow="truncate"))
+FLATTEN_SESSION_EITHER_SQL = flatten_staged_events_sql(DEFAULT_SPEC.with_options(session_slot="either"))
+FLATTEN_WEB_INFO_SQL = flatten_staged_events_sql(DEFAULT_SPEC.with_options(web_info_field="web_info"))
 FLATTEN_RAW_EVENTS_SQL = flatten_raw_events_sql()

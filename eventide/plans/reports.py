@@ -21,7 +21,8 @@ from eventide.operators.events import (count_distinct_where, count_if, param, pr
 from eventide.functions.epoch import MICROS_PER_HOUR, floor_div, local_hour_of_micros
 from eventide.operators.events import PROPERTY_UTC_OFFSET_HOURS
 
-_IS_PV = F.col("event_name") == "page_view"
+def _is_pv():
+    return F.col("event_name") == "page_view"
 
 
 def _anonymous() -> F.Column:
@@ -97,15 +98,15 @@ def page_performance(events: DataFrame) -> DataFrame:
                       param("engagement_time_msec", "int").alias("eng")
                       ).filter(F.col("page").isNotNull())
     return e.groupBy("page").agg(
-        count_if(_IS_PV).alias("views"),
-        count_distinct_where(_IS_PV, "user_pseudo_id").alias("clients"),
+        count_if(_is_pv()).alias("views"),
+        count_distinct_where(_is_pv(), "user_pseudo_id").alias("clients"),
         F.coalesce(F.sum("ent"), F.lit(0)).cast("bigint").alias("entrances"),
         F.sum("eng").cast("bigint").alias("engagement_msec"))
 
 
 def category_daily_views(events: DataFrame) -> DataFrame:
     """Page views and readers per day, content category and sub-category."""
-    e = events.filter(_IS_PV).select(
+    e = events.filter(_is_pv()).select(
         "event_date", "user_pseudo_id",
         param("main_category_custom").alias("main_category"),
         param("sub_category_custom").alias("sub_category"))
@@ -222,7 +223,7 @@ def first_touch_retention(events: DataFrame, start: dt.date = dt.date(2025, 3, 1
 
 def referrer_transitions(events: DataFrame) -> DataFrame:
     """Navigation steps from referring page to viewed page: the site's click-graph edges."""
-    e = events.filter(_IS_PV).select(
+    e = events.filter(_is_pv()).select(
         param("page_referrer").alias("referrer"), param("page_location").alias("page"),
         "user_pseudo_id")
     e = e.filter((F.length("referrer") > 0) & (F.length("page") > 0))
@@ -235,7 +236,7 @@ def member_activity(events: DataFrame) -> DataFrame:
     e = events.filter(F.col("user_id").isNotNull()).select(
         "user_id", "event_date", "user_pseudo_id", "event_timestamp",
         param("ga_session_id", "int").alias("sid"),
-        F.when(_IS_PV, param("post_id_custom")).alias("article"))
+        F.when(_is_pv(), param("post_id_custom")).alias("article"))
     return e.groupBy("user_id").agg(
         F.countDistinct("event_date").alias("active_days"),
         F.countDistinct("user_pseudo_id", "sid").alias("sessions"),
@@ -335,7 +336,7 @@ def member_tier_latest(landed: DataFrame) -> DataFrame:
 
 def top_articles_daily(events: DataFrame, top: int = 10) -> DataFrame:
     """Each day's most viewed articles (views descending, then title)."""
-    counts = events.filter(_IS_PV).select(
+    counts = events.filter(_is_pv()).select(
         "event_date", "user_pseudo_id", param("article_title").alias("article_title")
     ).filter(F.col("article_title").isNotNull()).groupBy("event_date", "article_title").agg(
         F.count(F.lit(1)).alias("views"), F.countDistinct("user_pseudo_id").alias("readers"))
