@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import epoch
 from eventide.operators.events import distinct_events
-from eventide.plans import audits, graphs, reports, sketches
+from eventide.plans import audits, behaviour, graphs, models, reports, sketches
 from eventide.operators.flatten import flatten_events as flatten
 from eventide.plans.pipeline import (DayPaths, backfill_day_range as backfill,
                                      daily_run as run_day, extract_day, resolve_extract_days)
@@ -423,3 +423,30 @@ def identity_stitching(spark, tables_dir):
 def navigation_pagerank(spark, tables_dir):
     """PageRank of pages over the navigation graph."""
     return graphs.navigation_pagerank(reports.referrer_transitions(_events(spark, tables_dir)))
+
+
+# ------------------------------------------------------------------ traffic quality and models
+
+def monitoring_client_detection(spark, tables_dir):
+    """Clients whose traffic looks automated, flagged with the reason."""
+    return behaviour.monitoring_client_detection(_events(spark, tables_dir))
+
+
+def daily_traffic_anomalies(spark, tables_dir):
+    """Days and traffic sources whose volume departs from their recent norm."""
+    return behaviour.daily_traffic_anomalies(_events(spark, tables_dir))
+
+
+def reader_segments(spark, tables_dir):
+    """Reader segments of clients from k-means on reading features."""
+    return models.reader_segments(_events(spark, tables_dir))
+
+
+def article_recommendations(spark, tables_dir):
+    """Unread articles recommended to each member from co-reading patterns."""
+    return models.article_recommendations(_events(spark, tables_dir))
+
+
+def active_client_propensity(spark, tables_dir):
+    """Probability that a client is active on a day, from its first minutes that day."""
+    return models.active_client_propensity(_events(spark, tables_dir))
