@@ -450,3 +450,8 @@ def article_recommendations(spark, tables_dir):
 def active_client_propensity(spark, tables_dir):
     """Probability that a client is active on a day, from its first minutes that day."""
     return models.active_client_propensity(_events(spark, tables_dir))
+
+
+def weekly_active_clients(spark, tables_dir):
+    """Estimated distinct clients per week from unions of daily sketches."""
+    return sketches.weekly_active_clients(table(spark, tables_dir, "raw_events"))

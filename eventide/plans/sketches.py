@@ -148,3 +148,14 @@ def approx_distinct_param_values(landed: DataFrame, lg_k: int = HLL_LG_K,
              .groupBy("key").agg(F.countDistinct("sv").cast("double").alias("exact")))
     return est.join(exact, est["key"].eqNullSafe(exact["key"]), "left").select(
         est["key"], "elements", F.coalesce("exact", "est").alias("distinct_estimate"))
+
+
+def weekly_active_clients(landed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct clients per week (weeks start on Monday), by unioning the daily
+    client sketches instead of rescanning events; exact row counts alongside."""
+    daily = daily_client_sketches(landed, lg_k).withColumn(
+        "week_start", F.date_trunc("week", F.to_date("event_date", "yyyyMMdd")).cast("date"))
+    return daily.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("rows").alias("rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("clients_sketch")).cast("double")
+        .alias("clients_estimate"))

@@ -160,3 +160,15 @@ def test_pagerank_small_graph_with_dangling_node(spark):
     want = _pagerank_dense(edges)
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def test_weekly_clients_from_sketch_unions(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_events.parquet")
+    week = F.date_trunc("week", F.to_date("event_date", "yyyyMMdd")).cast("date")
+    exact = {r[0]: (r[1], r[2]) for r in raw.groupBy(week).agg(
+        F.count(F.lit(1)), F.countDistinct("user_pseudo_id")).collect()}
+    got = jobs.weekly_active_clients(spark, sf001).collect()
+    assert {r["week_start"] for r in got} == set(exact)
+    for r in got:
+        rows, clients = exact[r["week_start"]]
+        assert r["rows"] == rows and abs(r["clients_estimate"] - clients) <= 0.03 * clients
