@@ -503,17 +503,3 @@ SELECT DISTINCT CAST(floor(event_timestamp / 1000) AS BIGINT) AS epoch_millis,
   make_timestamp(CAST(floor(event_timestamp / 1000) AS BIGINT) * 1000) AS utc_clock
 FROM raw_events WHERE event_timestamp IS NOT NULL
 """
-
-STREAMING_DEDUP_EVENTS_SQL = """
-SELECT event_date, event_timestamp, event_name, event_previous_timestamp, event_value_in_usd,
-  event_bundle_sequence_id, event_server_timestamp_offset, user_id, user_pseudo_id,
-  user_first_touch_timestamp, stream_id, platform, is_active_user,
-  min(batch_event_index) AS batch_event_index, batch_page_id, batch_ordering_id
-FROM raw_events
-GROUP BY event_date, event_timestamp, event_name, event_params, event_previous_timestamp,
-  event_value_in_usd, event_bundle_sequence_id, event_server_timestamp_offset, user_id,
-  user_pseudo_id, privacy_info, user_properties, user_first_touch_timestamp, user_ltv, device, geo,
-  app_info, traffic_source, stream_id, platform, event_dimensions, ecommerce, items,
-  collected_traffic_source, is_active_user, batch_page_id, batch_ordering_id,
-  session_traffic_source_last_click, publisher
-"""
