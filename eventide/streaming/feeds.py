@@ -34,7 +34,7 @@ from eventide.operators.flatten import flatten_events
 from eventide.plans.reports import daily_event_counts
 from eventide.sources.landing import latest_shards, other_day_rows, own_day_rows
 from eventide.sources.staging import conform_staging_schema
-from eventide.sources.tables import replace_fact_day
+from eventide.sources.tables import overwrite_partitions, replace_fact_days
 from eventide.spec import DEFAULT_SPEC, EXPORT_COLUMNS, FlattenSpec
 
 
@@ -79,15 +79,28 @@ class LandingLayout:
         return f"{self.root.rstrip('/')}/{self.day_folder.format(day=day)}"
 
 
-def refresh_day(spark: SparkSession, layout: LandingLayout, schema: T.StructType, day: str,
-                fact_path: str, quarantine_root: str, spec: FlattenSpec = DEFAULT_SPEC) -> None:
-    """Republish one day from its latest landing: quarantine other-day rows, flatten, replace."""
+def refresh_days(spark: SparkSession, layout: LandingLayout, schema: T.StructType, days,
+                 fact_path: str, quarantine_root: str, spec: FlattenSpec = DEFAULT_SPEC) -> None:
+    """Republish days from their latest landings in one pass.
+
+    Rows of another day are written to the quarantine (partitioned by
+    ``land_day``), the rest are flattened, and the days' fact partitions are
+    replaced together; a day left without rows ends with an empty partition.
+    """
+    days = sorted(set(days))
     landed = (spark.read.schema(schema).option("recursiveFileLookup", "true")
-              .parquet(layout.day_path(day)).filter(F.col("land_day") == F.lit(day)))
+              .parquet(*[layout.day_path(d) for d in days])
+              .filter(F.col("land_day").isin(days)))
     latest = latest_shards(landed)
-    other_day_rows(latest).write.mode("overwrite").parquet(f"{quarantine_root}/{day}")
+    overwrite_partitions(other_day_rows(latest), quarantine_root, "land_day", days)
     facts = flatten_events(own_day_rows(latest).select(*EXPORT_COLUMNS), spec)
-    replace_fact_day(facts, fact_path, int(day))
+    replace_fact_days(facts, fact_path, days)
+
+
+def refresh_day(spark: SparkSession, layout: LandingLayout, schema: T.StructType, day: str,
+                fact_path: str, quarantine_root: str, spec: FlattenSpec = DEFAULT_SPEC) -> None:
+    """Republish one day from its latest landing."""
+    refresh_days(spark, layout, schema, [day], fact_path, quarantine_root, spec)
 
 
 def start_fact_refresh(spark: SparkSession, layout: LandingLayout, schema: T.StructType,
@@ -97,9 +110,9 @@ def start_fact_refresh(spark: SparkSession, layout: LandingLayout, schema: T.Str
     """As files arrive, republish every day they touch from that day's latest landing."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        days = sorted(r[0] for r in batch.select("land_day").distinct().collect())
-        for day in days:
-            refresh_day(spark, layout, schema, day, fact_path, quarantine_root, spec)
+        days = [r[0] for r in batch.select("land_day").distinct().collect()]
+        if days:
+            refresh_days(spark, layout, schema, days, fact_path, quarantine_root, spec)
 
     stream = landing_stream(spark, layout.root, schema, files_per_batch).select("land_day")
     return _start(stream.writeStream.foreachBatch(refresh), checkpoint, available_now)
