@@ -256,8 +256,10 @@ def conversion_funnel(events: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
     aggregation of that step's events joined to the sessions that reached the
     step before; no session's events are gathered into one place.
     """
+    # Every step reads the same narrow session events; checkpointing them once
+    # keeps the steps from recomputing the event deduplication.
     s = sessions(events).select("user_pseudo_id", "ga_session_id", "event_name",
-                                "event_timestamp")
+                                "event_timestamp").checkpoint()
     key = ["user_pseudo_id", "ga_session_id"]
     start = s.groupBy(*key).agg(F.min("event_timestamp").alias("start_ts"))
     reached = None
