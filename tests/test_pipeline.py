@@ -177,3 +177,14 @@ def test_extract_job_lands_single_file(spark, sf001):
     out = jobs.daily_extract_job(spark, sf001)
     expected = latest_shard(_raw(spark, sf001), "20250305").select(*out.columns)
     assert _same(out, expected)
+
+
+def test_select_extract_day_pushes_its_filter(spark, sf0001):
+    from eventide.plans.pipeline import select_extract_day
+    raw = spark.read.parquet(f"{sf0001}/raw_events.parquet")
+    picked = select_extract_day(raw, as_of=dt.date(2025, 3, 6))
+    assert {r[0] for r in picked.select("event_date").distinct().collect()} == {"20250305"}
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(event_date), EqualTo(event_date,20250305)]" in plan
+    staged = spark.read.parquet(f"{sf0001}/staged_events.parquet")
+    assert select_extract_day(staged, day=20250215).filter("event_date <> 20250215").count() == 0
