@@ -16,7 +16,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,39 +54,42 @@ def approx_engagement_quantiles(events: DataFrame, accuracy: int = 10_000) -> Da
 SUMMARY_SCHEMA = "item string, cnt long, total long"
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries merge step: keep at most ``k`` counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+def _summary_functions(k: int):
+    """The per-partition summary and the merge step, as self-contained functions.
 
+    They only use pandas, so Python workers can run them without importing
+    this package.
+    """
+    import pandas as pd
 
-def _summary_frame(counts: pd.Series, total: int) -> pd.DataFrame:
-    return pd.DataFrame({"item": list(counts.index) + [None],
-                         "cnt": list(counts.astype("int64").values) + [0],
-                         "total": [0] * len(counts) + [int(total)]})
+    def prune(counts):
+        # Misra-Gries merge step: keep at most k counters.
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        counts = counts - cut
+        return counts[counts > 0]
 
+    def frame(counts, total):
+        return pd.DataFrame({"item": list(counts.index) + [None],
+                             "cnt": list(counts.astype("int64").values) + [0],
+                             "total": [0] * len(counts) + [int(total)]})
 
-def _partition_summaries(k: int):
     def summarize(batches):
         counts = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:
             batch = pdf["item"].value_counts()
             total += int(batch.sum())
-            counts = _prune(counts.add(batch, fill_value=0).astype("int64"), k)
-        yield _summary_frame(counts, total)
-    return summarize
-
+            counts = prune(counts.add(batch, fill_value=0).astype("int64"))
+        yield frame(counts, total)
 
-def _merge_summaries(k: int):
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+    def merge_group(key, pdf):
         items = pdf[pdf["item"].notna()]
         counts = items.groupby("item")["cnt"].sum().astype("int64")
-        return _summary_frame(_prune(counts, k), int(pdf["total"].sum()))
-    return merge
+        return frame(prune(counts), int(pdf["total"].sum())).assign(grp=int(key[0]))
+
+    return summarize, merge_group
 
 
 def misra_gries(items: DataFrame, column: str, k: int = 1000, fan_in: int = 64) -> DataFrame:
@@ -99,12 +101,8 @@ def misra_gries(items: DataFrame, column: str, k: int = 1000, fan_in: int = 64)
     more than ``fan_in * k`` counters.
     """
     df = items.select(F.col(column).alias("item")).filter(F.col("item").isNotNull())
-    merge = _merge_summaries(k)
-
-    def merge_group(key, pdf):
-        return merge(pdf).assign(grp=int(key[0]))
-
-    level = df.mapInPandas(_partition_summaries(k), SUMMARY_SCHEMA).withColumn(
+    summarize, merge_group = _summary_functions(k)
+    level = df.mapInPandas(summarize, SUMMARY_SCHEMA).withColumn(
         "grp", F.spark_partition_id().cast("long"))
     groups = max(df.rdd.getNumPartitions(), 1)
     while groups > 1:
