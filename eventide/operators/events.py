@@ -34,6 +34,26 @@ def distinct_events(landed: DataFrame) -> DataFrame:
     return landed.select(*EVENT_IDENTITY_COLUMNS).dropDuplicates()
 
 
+def write_event_table(landed: DataFrame, path: str) -> None:
+    """Materialise the distinct events once, partitioned by ``event_date``.
+
+    Reports over a large landing should read this table instead of
+    deduplicating the landed rows again each time; a report's own filters on
+    ``event_date`` then prune partitions.  Each copy group keeps its least
+    ``batch_event_index``, like the deduplicating stream.
+    """
+    (landed.groupBy(*EVENT_IDENTITY_COLUMNS)
+     .agg(F.min("batch_event_index").alias("batch_event_index"))
+     .select(*EXPORT_COLUMNS).write.mode("overwrite").option("compression", "zstd")
+     .partitionBy("event_date").parquet(path))
+
+
+def read_event_table(spark, path: str, landed_schema) -> DataFrame:
+    """The materialised distinct events, in the identity columns of :func:`distinct_events`."""
+    schema = type(landed_schema)([f for f in landed_schema.fields if f.name in EXPORT_COLUMNS])
+    return spark.read.schema(schema).parquet(path).select(*EVENT_IDENTITY_COLUMNS)
+
+
 def distinct_rows(landed: DataFrame) -> DataFrame:
     """One row per distinct landed row over all 30 export columns."""
     return landed.select(*EXPORT_COLUMNS).dropDuplicates()

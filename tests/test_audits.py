@@ -68,3 +68,19 @@ def test_reconcile_matches_per_day_multisets(spark, sf001):
     landed_days = {int(r[0]) for r in raw.select("land_day").distinct().collect()}
     fact_days = {r[0] for r in fact.select("event_date").distinct().collect()}
     assert set(got) == landed_days | fact_days
+
+
+def test_reports_read_the_same_from_the_event_table(spark, sf001, scratch):
+    from eventide.operators.events import distinct_events, read_event_table, write_event_table
+    from eventide.plans import reports
+    raw = spark.read.parquet(f"{sf001}/raw_events.parquet")
+    write_event_table(raw, f"{scratch}/events")
+    table = read_event_table(spark, f"{scratch}/events", raw.schema)
+    direct = distinct_events(raw)
+    assert table.count() == direct.count()
+    for report in (reports.daily_event_counts, reports.session_summary, reports.page_performance):
+        a, b = report(table), report(direct)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    plan = reports.daily_event_counts(table.filter("event_date = '20250305'"))._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
