@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import epoch
 from eventide.operators.events import distinct_events
-from eventide.plans import audits, behaviour, graphs, models, reports, sketches
+from eventide.plans import attribution, audits, behaviour, graphs, models, reports, sketches
 from eventide.operators.flatten import flatten_events as flatten
 from eventide.plans.pipeline import (DayPaths, backfill_day_range as backfill,
                                      daily_run as run_day, extract_day, resolve_extract_days)
@@ -455,3 +455,13 @@ def active_client_propensity(spark, tables_dir):
 def weekly_active_clients(spark, tables_dir):
     """Estimated distinct clients per week from unions of daily sketches."""
     return sketches.weekly_active_clients(table(spark, tables_dir, "raw_events"))
+
+
+def session_attribution(spark, tables_dir):
+    """Each session's traffic source by last non-direct click, with how it was found."""
+    return attribution.session_attribution(_events(spark, tables_dir))
+
+
+def rolling_active_clients(spark, tables_dir):
+    """Estimated distinct clients over trailing 7 and 28 days, from unions of daily sketches."""
+    return sketches.rolling_active_clients(table(spark, tables_dir, "raw_events"))

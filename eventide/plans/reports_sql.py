@@ -503,3 +503,52 @@ SELECT DISTINCT CAST(floor(event_timestamp / 1000) AS BIGINT) AS epoch_millis,
   make_timestamp(CAST(floor(event_timestamp / 1000) AS BIGINT) * 1000) AS utc_clock
 FROM raw_events WHERE event_timestamp IS NOT NULL
 """
+
+
+def _informative_sql(column: str) -> str:
+    return (f"({column} IS NOT NULL AND lower({column}) NOT IN "
+            "('', '(direct)', '(not set)', '(none)', '(data deleted)'))")
+
+
+_CS, _LC = "collected_traffic_source", "session_traffic_source_last_click"
+_CS_OK, _LC_OK = _informative_sql(f"{_CS}.manual_source"), _informative_sql(f"{_LC}.source")
+_LOOKBACK_US = 90 * 86_400_000_000
+
+SESSION_ATTRIBUTION_SQL = f"""
+WITH {_EVENTS}, {_SESSIONS},
+t AS (
+  SELECT user_pseudo_id, sid, event_timestamp,
+    CASE WHEN {_CS_OK} THEN lower({_CS}.manual_source)
+         WHEN {_LC_OK} THEN lower({_LC}.source) END AS source,
+    CASE WHEN {_CS_OK} THEN coalesce(nullif(lower({_CS}.manual_medium), ''), '(not set)')
+         WHEN {_LC_OK} THEN coalesce(nullif(lower({_LC}.medium), ''), '(not set)') END AS medium,
+    CASE WHEN {_CS_OK} THEN coalesce(nullif({_CS}.manual_campaign_name, ''), '(not set)')
+         WHEN {_LC_OK} THEN coalesce(nullif({_LC}.campaign_name, ''), '(not set)') END AS campaign
+  FROM s),
+sess AS (SELECT user_pseudo_id, sid, min(event_timestamp) AS start_us FROM t GROUP BY ALL),
+own AS (
+  SELECT user_pseudo_id, sid, source, medium, campaign FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_pseudo_id, sid
+                                 ORDER BY event_timestamp, source, medium, campaign) AS rn
+    FROM t WHERE source IS NOT NULL) WHERE rn = 1),
+j AS (SELECT sess.*, own.source, own.medium, own.campaign
+      FROM sess LEFT JOIN own USING (user_pseudo_id, sid)),
+c AS (
+  SELECT *, last_value(CASE WHEN source IS NOT NULL THEN
+                         {{'start_us': start_us, 'source': source, 'medium': medium,
+                          'campaign': campaign}} END IGNORE NULLS)
+            OVER (PARTITION BY user_pseudo_id ORDER BY start_us, sid
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM j),
+k AS (SELECT *, coalesce(start_us - prev.start_us <= {_LOOKBACK_US}, false) AS carried FROM c)
+SELECT user_pseudo_id, sid AS ga_session_id, make_timestamp(start_us) AS session_start,
+  CASE WHEN source IS NOT NULL THEN source WHEN carried THEN prev.source ELSE '(direct)' END
+    AS source,
+  CASE WHEN source IS NOT NULL THEN medium WHEN carried THEN prev.medium ELSE '(none)' END
+    AS medium,
+  CASE WHEN source IS NOT NULL THEN campaign WHEN carried THEN prev.campaign ELSE '(direct)' END
+    AS campaign,
+  CASE WHEN source IS NOT NULL THEN 'session' WHEN carried THEN 'carried' ELSE 'direct' END
+    AS attribution
+FROM k
+"""

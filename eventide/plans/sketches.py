@@ -157,3 +157,32 @@ def weekly_active_clients(landed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
         F.count(F.lit(1)).alias("days"), F.sum("rows").alias("rows"),
         F.hll_sketch_estimate(F.hll_union_agg("clients_sketch")).cast("double")
         .alias("clients_estimate"))
+
+
+ROLLING_WINDOWS = (7, 28)
+
+
+def rolling_active_clients(landed: DataFrame, windows: tuple[int, ...] = ROLLING_WINDOWS,
+                           lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per day with data and window length ``w``: the days with data among the ``w`` days
+    ending that day, their exact rows, and the estimated distinct clients over them.
+
+    Each daily sketch is sent to the ``w`` window ends it belongs to and the
+    copies are unioned per end; the shuffled volume is days times window
+    length, whatever the number of events.
+    """
+    daily = daily_client_sketches(landed, lg_k).withColumn(
+        "day", F.to_date("event_date", "yyyyMMdd"))
+    ends = F.explode(F.array(*[F.struct(F.lit(w).alias("window_days"), F.lit(k).alias("k"))
+                               for w in windows for k in range(w)])).alias("end")
+    copies = daily.select("day", "rows", "clients_sketch", ends).select(
+        F.date_add("day", F.col("end.k")).alias("end_day"), F.col("end.window_days"),
+        (F.col("end.k") == 0).alias("is_end"), "rows", "clients_sketch")
+    return copies.groupBy("end_day", "window_days").agg(
+        F.max("is_end").alias("has_data"), F.count(F.lit(1)).alias("days"),
+        F.sum("rows").alias("rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("clients_sketch")).cast("double")
+        .alias("clients_estimate")
+    ).filter("has_data").select(
+        F.date_format("end_day", "yyyyMMdd").alias("event_date"), "window_days", "days", "rows",
+        "clients_estimate")

@@ -172,3 +172,20 @@ def test_weekly_clients_from_sketch_unions(spark, sf001):
     for r in got:
         rows, clients = exact[r["week_start"]]
         assert r["rows"] == rows and abs(r["clients_estimate"] - clients) <= 0.03 * clients
+
+
+def test_rolling_clients_match_exact_windows(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_events.parquet").select(
+        F.to_date("event_date", "yyyyMMdd").alias("day"), "user_pseudo_id").collect()
+    days = sorted({r["day"] for r in raw})
+    got = {(r["event_date"], r["window_days"]): r for r in jobs.rolling_active_clients(
+        spark, sf001).collect()}
+    assert len(got) == 2 * len(days)
+    for end in days:
+        for w in (7, 28):
+            inside = [r for r in raw if 0 <= (end - r["day"]).days < w]
+            clients = len({r["user_pseudo_id"] for r in inside if r["user_pseudo_id"] is not None})
+            g = got[(end.strftime("%Y%m%d"), w)]
+            assert g["rows"] == len(inside)
+            assert g["days"] == len({r["day"] for r in inside})
+            assert abs(g["clients_estimate"] - clients) <= 0.03 * clients
