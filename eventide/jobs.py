@@ -20,7 +20,8 @@ from eventide.plans.pipeline import (DayPaths, backfill_day_range as backfill,
                                      daily_run as run_day, extract_day, resolve_extract_days)
 from eventide.session import new_work_dir, spread
 from eventide.sources.staging import load_staging
-from eventide.sources.tables import (append_fact as append_rows, create_event_tables as declare,
+from eventide.sources.tables import (DEFAULT_ROWS_PER_FILE, append_fact as append_rows, compact_fact,
+                                     create_event_tables as declare, fact_file_profile,
                                      read_fact, read_staging_table, write_day_partitioned)
 from eventide.spec import DEFAULT_SPEC, SCALAR_EXPORT_COLUMNS
 
@@ -173,6 +174,20 @@ def append_fact(spark, tables_dir):
     return read_fact(spark, fact_path)
 
 
+def fact_compaction(spark, tables_dir, rows_per_file: int = DEFAULT_ROWS_PER_FILE):
+    """Rewrite a copy of the published fact table into files of at most ``rows_per_file``
+    rows; per day, the rows and files before and after (rows must not change)."""
+    work = new_work_dir(spark, "compaction")
+    fact_path = _published_fact(spark, tables_dir, work)
+    compact_fact(spark, fact_path, f"{work}/fact_compacted", rows_per_file)
+    before = fact_file_profile(spark, fact_path).alias("b")
+    after = fact_file_profile(spark, f"{work}/fact_compacted").alias("a")
+    return before.join(after, "event_date", "full").select(
+        "event_date", F.col("b.rows").alias("rows_before"), F.col("a.rows").alias("rows_after"),
+        F.col("b.files").alias("files_before"), F.col("a.files").alias("files_after"),
+        F.col("a.largest_file_rows").alias("largest_file_rows"))
+
+
 def resolve_extract_day(spark, tables_dir):
     """The day each distinct extract request asks for, and whether it is valid."""
     return resolve_extract_days(table(spark, tables_dir, "run_requests"))

@@ -15,7 +15,8 @@ combined inside each input split).  The carry-forward is split by hour
 buckets of the session start: the ordered scan runs within each
 (client, hour), and each bucket looks up the latest touched session of the
 client's earlier buckets in a small per-client series of bucket summaries.
-No task holds a whole client's sessions.
+No task holds a whole client's sessions.  The session rows are checkpointed
+to the shared checkpoint folder, since both levels read them.
 """
 
 from __future__ import annotations
@@ -65,7 +66,9 @@ def session_attribution(events: DataFrame, lookback_days: int = DEFAULT_LOOKBACK
                    F.struct(F.col("event_timestamp").alias("t"), "source", "medium", "campaign"))
     per_session = event_touch(events).groupBy("user_pseudo_id", "ga_session_id").agg(
         F.min("event_timestamp").alias("start_us"), F.min(touch).alias("own"))
-    s = per_session.withColumn("bucket", floor_div("start_us", bucket_micros))
+    # Both levels of the carry-forward read the sessions; checkpointing them (far fewer
+    # rows than events) keeps the events from being scanned and aggregated twice.
+    s = per_session.withColumn("bucket", floor_div("start_us", bucket_micros)).checkpoint()
     # The session's own touch, keyed by its start, as a carry-forward candidate.
     mark = F.when(F.col("own").isNotNull(), F.struct(
         F.col("start_us").alias("start_us"), F.col("ga_session_id").alias("sid"),

@@ -13,7 +13,8 @@ from eventide.operators.flatten import flatten_events
 from eventide.plans.pipeline import DayPaths, backfill_day_range, daily_run, resolve_extract_days
 from eventide.sources.landing import land_day_parquet, latest_shard, own_day_rows
 from eventide.sources.staging import conform_staging_schema
-from eventide.sources.tables import (append_fact, create_event_tables, read_fact, table_comment,
+from eventide.sources.tables import (append_fact, compact_fact, create_event_tables,
+                                     fact_file_profile, read_fact, table_comment,
                                      write_day_partitioned)
 from eventide.spec import EXPORT_COLUMNS, FACT_COLUMNS, RECORD_COLUMNS
 
@@ -188,3 +189,21 @@ def test_select_extract_day_pushes_its_filter(spark, sf0001):
     assert "PushedFilters: [IsNotNull(event_date), EqualTo(event_date,20250305)]" in plan
     staged = spark.read.parquet(f"{sf0001}/staged_events.parquet")
     assert select_extract_day(staged, day=20250215).filter("event_date <> 20250215").count() == 0
+
+
+def test_compaction_keeps_rows_and_bounds_file_sizes(spark, sf001, scratch):
+    fact, out = f"{scratch}/fact", f"{scratch}/compacted"
+    # Two appends from 16 tasks each, so every day starts as many small files and holds
+    # repeated rows.
+    for _ in range(2):
+        append_fact(spark.read.parquet(f"{sf001}/fact_history.parquet").repartition(16), fact)
+    compact_fact(spark, fact, out, rows_per_file=25)
+    assert _same(read_fact(spark, fact), read_fact(spark, out))
+    before = {r["event_date"]: r for r in fact_file_profile(spark, fact).collect()}
+    after = {r["event_date"]: r for r in fact_file_profile(spark, out).collect()}
+    assert set(before) == set(after)
+    for day, r in after.items():
+        assert r["rows"] == before[day]["rows"]
+        assert r["largest_file_rows"] <= 25
+        assert -(-r["rows"] // 25) <= r["files"] <= 2 * -(-r["rows"] // 25)
+    assert sum(r["files"] for r in after.values()) < sum(r["files"] for r in before.values())
