@@ -480,3 +480,9 @@ def session_attribution(spark, tables_dir):
 def rolling_active_clients(spark, tables_dir):
     """Estimated distinct clients over trailing 7 and 28 days, from unions of daily sketches."""
     return sketches.rolling_active_clients(table(spark, tables_dir, "raw_events"))
+
+
+def attributed_sessions_daily(spark, tables_dir):
+    """Sessions and clients per day and attributed source and medium."""
+    return attribution.attributed_sessions_daily(
+        attribution.session_attribution(_events(spark, tables_dir)))

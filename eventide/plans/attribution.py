@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.epoch import MICROS_PER_HOUR, floor_div
-from eventide.operators.events import sessions
+from eventide.operators.events import property_day_key, sessions
 
 # Source values that say nothing about where a visit came from.
 UNINFORMATIVE_SOURCES = ["", "(direct)", "(not set)", "(none)", "(data deleted)"]
@@ -101,3 +101,14 @@ def session_attribution(events: DataFrame, lookback_days: int = DEFAULT_LOOKBACK
         pick("medium", "(none)").alias("medium"),
         pick("campaign", "(direct)").alias("campaign"),
         F.when(own, "session").when(carried, "carried").otherwise("direct").alias("attribution"))
+
+
+def attributed_sessions_daily(attributed: DataFrame) -> DataFrame:
+    """Per property-zone day of session start, source and medium: sessions, clients and
+    the sessions whose source was carried from an earlier session."""
+    day = property_day_key(F.unix_micros("session_start"))
+    by_day = attributed.withColumn("session_day", day)
+    return by_day.groupBy("session_day", "source", "medium").agg(
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("user_pseudo_id").alias("clients"),
+        F.sum(F.when(F.col("attribution") == "carried", 1).otherwise(0)).cast("bigint")
+        .alias("carried_sessions"))

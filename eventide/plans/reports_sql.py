@@ -552,3 +552,11 @@ SELECT user_pseudo_id, sid AS ga_session_id, make_timestamp(start_us) AS session
     AS attribution
 FROM k
 """
+
+ATTRIBUTED_SESSIONS_DAILY_SQL = f"""
+WITH a AS ({SESSION_ATTRIBUTION_SQL})
+SELECT strftime(session_start + INTERVAL 8 HOUR, '%Y%m%d') AS session_day, source, medium,
+  count(*) AS sessions, count(DISTINCT user_pseudo_id) AS clients,
+  count(*) FILTER (WHERE attribution = 'carried') AS carried_sessions
+FROM a GROUP BY ALL
+"""
