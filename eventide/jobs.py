@@ -20,8 +20,9 @@ from eventide.plans.pipeline import (DayPaths, backfill_day_range as backfill,
                                      daily_run as run_day, extract_day, resolve_extract_days)
 from eventide.session import new_work_dir, spread
 from eventide.sources.staging import load_staging
-from eventide.sources.tables import (DEFAULT_ROWS_PER_FILE, append_fact as append_rows, compact_fact,
-                                     create_event_tables as declare, fact_file_profile,
+from eventide.sources.tables import (DEFAULT_ROWS_PER_FILE, append_fact as append_rows,
+                                     compact_fact, create_event_tables as declare,
+                                     fact_file_profile,
                                      read_fact, read_staging_table, write_day_partitioned)
 from eventide.spec import DEFAULT_SPEC, SCALAR_EXPORT_COLUMNS
 

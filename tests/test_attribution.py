@@ -78,7 +78,8 @@ def test_attribution_matches_rule_under_skew(spark):
                 sid += 1
             cs = None
             if rng.random() < 0.1:
-                cs = (rng.choice(["spring", None, ""]), rng.choice(sources), rng.choice(media), None)
+                cs = (rng.choice(["spring", None, ""]), rng.choice(sources), rng.choice(media),
+                      None)
             lc = None
             if rng.random() < 0.3:
                 lc = (rng.choice(["promo", None]), rng.choice(sources), rng.choice(media), None)
