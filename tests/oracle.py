@@ -64,8 +64,43 @@ def _norm(v, digits: int):
     return v
 
 
-def compare(df: DataFrame, con, sql: str, digits: int = 6) -> tuple[Counter, Counter]:
-    """Rows only in Spark's result and rows only in the SQL result (empty when equal)."""
+def _close(x: tuple, y: tuple, rel: float) -> bool:
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if isinstance(u, float) or isinstance(v, float):
+            if isinstance(u, (bool, str)) or isinstance(v, (bool, str)) or u is None or v is None:
+                return False
+            if not math.isclose(u, v, rel_tol=rel, abs_tol=rel):
+                return False
+        elif u != v:
+            return False
+    return True
+
+
+def compare(df: DataFrame, con, sql: str, digits: int = 6,
+            rel: float = 1e-9) -> tuple[Counter, Counter]:
+    """Rows only in Spark's result and rows only in the SQL result (empty when equal).
+
+    Values are rounded to ``digits`` decimals; rows left over after that are
+    paired when their floats agree within ``rel`` (summation order differs
+    between engines, which can move a value across a rounding boundary).
+    """
     a = Counter(tuple(_norm(v, digits) for v in r) for r in _spark_rows(df))
     b = Counter(tuple(_norm(v, digits) for v in r) for r in _duck_rows(con, sql, df.columns))
-    return a - b, b - a
+    only_a, only_b = a - b, b - a
+    if only_a and only_b:
+        raw_a = [r for r in _spark_rows(df) if tuple(_norm(v, digits) for v in r) in only_a]
+        raw_b = [r for r in _duck_rows(con, sql, df.columns)
+                 if tuple(_norm(v, digits) for v in r) in only_b]
+        for r in raw_a:
+            ka = tuple(_norm(v, digits) for v in r)
+            for i, q in enumerate(raw_b):
+                kb = tuple(_norm(v, digits) for v in q)
+                if only_a[ka] > 0 and only_b[kb] > 0 and _close(r, q, rel):
+                    only_a[ka] -= 1
+                    only_b[kb] -= 1
+                    del raw_b[i]
+                    break
+        only_a, only_b = +only_a, +only_b
+    return only_a, only_b
