@@ -86,13 +86,13 @@ def compare(df: DataFrame, con, sql: str, digits: int = 6,
     paired when their floats agree within ``rel`` (summation order differs
     between engines, which can move a value across a rounding boundary).
     """
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in _spark_rows(df))
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in _duck_rows(con, sql, df.columns))
+    rows_a, rows_b = _spark_rows(df), _duck_rows(con, sql, df.columns)
+    a = Counter(tuple(_norm(v, digits) for v in r) for r in rows_a)
+    b = Counter(tuple(_norm(v, digits) for v in r) for r in rows_b)
     only_a, only_b = a - b, b - a
     if only_a and only_b:
-        raw_a = [r for r in _spark_rows(df) if tuple(_norm(v, digits) for v in r) in only_a]
-        raw_b = [r for r in _duck_rows(con, sql, df.columns)
-                 if tuple(_norm(v, digits) for v in r) in only_b]
+        raw_a = [r for r in rows_a if tuple(_norm(v, digits) for v in r) in only_a]
+        raw_b = [r for r in rows_b if tuple(_norm(v, digits) for v in r) in only_b]
         for r in raw_a:
             ka = tuple(_norm(v, digits) for v in r)
             for i, q in enumerate(raw_b):
