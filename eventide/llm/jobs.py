@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import packing, sharding, warc
+from eventide.llm import decontamination, fingerprints, licences, line_templates, packing, sharding, toxicity, warc
 from eventide.session import new_work_dir
 
 
@@ -38,3 +38,47 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dealt.select("row.doc_id", sharding.row_bytes("row.text").alias("size"),
                         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def learning_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled texts of the four fifths of documents that models may learn from."""
+    learn = labels.where(~held_out(5, 0)).select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(learn, "doc_id").select("text", "toxic")
+
+
+def held_out(parts: int, part: int) -> F.Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels outside the held-out fifth."""
+    docs = documents(spark, tables_dir)
+    model = toxicity.fit(learning_labels(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    scored = toxicity.score_texts(docs.select("doc_id", "text"), model, score="score")
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document states, with the sentences that say so."""
+    found = licences.recognise_licences(documents(spark, tables_dir))
+    return found.select("doc_id", "licence_sentences", "licences")
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(documents(spark, tables_dir))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents and their likeness to an edited text and the next document."""
+    found = fingerprints.compare_edited(documents(spark, tables_dir))
+    return found.select("doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("samples")).alias("fingerprint"),
+                        fingerprints.as_text(F.col("edited_samples")).alias("edited_fingerprint"),
+                        "near_edited", "near_next")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
+    return decontamination.find_leaks(documents(spark, tables_dir),
+                                      spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

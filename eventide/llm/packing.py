@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
@@ -18,16 +19,22 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-# Word caches are refilled beyond this many words; only speed depends on it.
-CACHED_WORDS = 400_000
+# The word cache is refilled beyond this many words; only speed depends on it.
+CACHED_WORDS = 800_000
+# Separators that str.split() knows but tokenizers take as text.
+_CONTROLS = re.compile("[\x1c-\x1f]")
 _WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
+# A word that ends in a letter or digit, and the marks after it: tokens never span the two
+# (but for İ, whose lower case ends in a mark).
+_MARKED = re.compile(r"(.*[^\W_İ])([.,!?;:]+)", re.DOTALL)
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
     """Token ids of texts as little-endian uint32 bytes, encoding each distinct word once.
 
-    Exact for tokenizers that split at white space and drop it.
+    Exact for tokenizers that lower-case, drop white space and split it, letters
+    and marks from each other.
     """
 
     def __init__(self, path: str):
@@ -37,17 +44,29 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {}
 
+    def learn(self, words: list[str]) -> None:
+        """Encodes new words by their lower-case stems and the marks after them."""
+        parts = {}
+        for word in words:
+            plain = word.lower() if word.isascii() and "<" not in word else word
+            marked = _MARKED.fullmatch(plain) if plain[-1] in ".,!?;:" else None
+            parts[word] = marked.groups() if marked else (plain,)
+        new = list({p for found in parts.values() for p in found if p not in self.cache})
+        for i in range(0, len(new), 20_000):
+            some = new[i:i + 20_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                ids = found.ids
+                self.cache[part] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, found in parts.items():
+            self.cache[word] = b"".join([self.cache[p] for p in found])
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_WORDS.findall(text) for text in texts]
+        split = [_WORDS.findall(t) if _CONTROLS.search(t) else t.split() for t in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-        cache = self.cache
-        new = list({w for words in split for w in words if w not in cache})
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                cache[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([cache[w] for w in words]) for words in split]
+        self.learn([w for w in set().union(*split) if w not in self.cache])
+        known = self.cache.__getitem__
+        return [b"".join(map(known, words)) for words in split]
 
 
 class LevelPacker:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from eventide.session import new_work_dir
 
+# Bucket offsets (16 bytes each) are broadcast up to this many, and joined by shuffle beyond.
+BROADCAST_BUCKETS = 100_000
+
 
 def row_bytes(text: str = "text") -> F.Column:
     """UTF-8 bytes of the text (none when null) and 16 for the other fields."""
@@ -41,10 +44,12 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 17, size: F.Colu
      .select("bucket", F.posexplode("rows").alias("position", "row"))
      .write.parquet(path))
     shuffled = spark.read.parquet(path)
-    # One row per bucket, so the running sum stays small: a millionth of the table or less.
+    # One row per bucket, so the running sum stays far smaller than the table.
     before = (shuffled.groupBy("bucket").count()
               .select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count"))
                       .alias("before")))
+    if buckets <= BROADCAST_BUCKETS:
+        before = F.broadcast(before)
     place = F.col("before") + F.col("position")
     return shuffled.join(before, "bucket").select(
         "row", (place % shards).cast("int").alias("shard"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import uuid
 import zlib
@@ -124,11 +125,11 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
 
 
 def read_records(index: DataFrame, folder: str, max_gap: int = 64 << 10,
-                 max_read: int = 4 << 20) -> DataFrame:
+                 max_read: int = 4 << 20, task_bytes: int = 8 << 20) -> DataFrame:
     """The records that ``index`` selects, with their payloads (null for revisits).
 
     Entries are sorted by place, and ranges at most ``max_gap`` bytes apart are
-    read at once, up to ``max_read`` bytes.  An empty index gives no records.
+    read at once, up to ``max_read`` bytes.  A task reads about ``task_bytes``.  An empty index gives no records.
     """
     record_type = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[t])
                              for n, t in (c.split() for c in RECORD_SCHEMA.split(", "))])
@@ -162,5 +163,7 @@ def read_records(index: DataFrame, folder: str, max_gap: int = 64 << 10,
             yield fetch()
             source.close()
 
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, math.ceil(size / task_bytes))
+    return (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_SCHEMA))

@@ -13,7 +13,8 @@ from eventide.llm import packing, sharding, warc
 from eventide.session import new_work_dir
 
 TEXTS = [None, "", " \n", "One two, three.", "a b\x1cc É́tÉ ΑΣ ΣΑΣ 12,5kg it's", "tie", "tie",
-         "<|endoftext|> x", "word " * 3000, *(f"text {i} " * (7 * i % 400) for i in range(60))]
+         "<|endoftext|> x<|endoftext|>, <|ENDOFTEXT|>",
+         "A.b!! …!! (it's), ?! \xa0x\u2028y e\u0301, İ. _. 5.", "word " * 3000, *(f"text {i} " * (7 * i % 400) for i in range(60))]
 
 
 def test_packing_keeps_every_token_once_without_padding(spark):
