@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.tables import stored
 from eventide.llm.words import window_hashes
-from eventide.session import new_work_dir
 
 # Units that count as such after a number.
 UNITS = ("mm|cm|m|km|miles?|feet|foot|inch(?:es)?|g|kg|mg|tons?|pounds?|lbs?|l|ml|litres?|liters?|seconds?|minutes?|"
@@ -49,7 +49,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     told from ordinary phrases and match nothing, like null and empty texts.
     Repeated documents and items count once.  Either table may be empty.
     """
-    spark = docs.sparkSession
     prepared = benchmark.select("item_id", spaced(F.col("text")).alias("text")).distinct()
     items = prepared.select("item_id", tokens(templates(F.col("text"))).alias("template"),
                             tokens(F.col("text")).alias("values")).where(F.size("template") >= window)
@@ -59,21 +58,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
                .withColumn("template", F.slice("template", F.col("item_at") + 1, window))
                .withColumn("values", F.slice("values", F.col("item_at") + 1, window))
                .where(slots(F.col("template")) * 2 < window))
-    path = new_work_dir(spark, "benchmark-windows")
-    windows.write.parquet(path)  # its known size decides whether it is broadcast
-    windows = spark.read.parquet(path)
+    windows = stored(windows, "benchmark-windows")  # its known size decides whether it is broadcast
     texts = docs.select(key, F.xxhash64(text).alias("text_id"), spaced(F.col(text)).alias("text"))
     # Windows are joined first, texts are read again only for documents that match.
     places = texts.select(key, "text_id", F.posexplode(window_hashes(tokens(templates(F.col("text"))), window))
                           .alias("at", "hash"))
     hits = places.join(windows.select("hash", "item_id", "item_at"), "hash")
     total = windows.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
-    hit_path = new_work_dir(spark, "benchmark-matches")
-    (hits.groupBy(key, "text_id", "item_id", "item_at").agg(F.min("at").alias("at"))
-     .groupBy(key, "text_id", "item_id").agg(F.collect_list(F.struct("item_at", "at")).alias("found"))
-     .join(total, "item_id").withColumn("share", F.size("found") / F.col("windows"))
-     .where(F.col("share") >= least_share).write.parquet(hit_path))
-    found = spark.read.parquet(hit_path)
+    found = stored(
+        hits.groupBy(key, "text_id", "item_id", "item_at").agg(F.min("at").alias("at"))
+        .groupBy(key, "text_id", "item_id").agg(F.collect_list(F.struct("item_at", "at")).alias("found"))
+        .join(total, "item_id").withColumn("share", F.size("found") / F.col("windows"))
+        .where(F.col("share") >= least_share), "benchmark-matches")
     pairs = (texts.join(found.select("text_id").distinct(), "text_id", "left_semi")
              .select("text_id", tokens(F.col("text")).alias("doc_values")).dropDuplicates(["text_id"])
              .join(found, "text_id").join(items.dropDuplicates(["item_id"]), "item_id"))

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.tables import stored
 from eventide.llm.words import window_hashes, words
-from eventide.session import new_work_dir
 
 BINS = 128
 # Samples are compared as whole numbers: the logarithm of the drawn value in steps of this size.
@@ -73,7 +73,6 @@ def with_next(docs: DataFrame, key: str, text: str, rows_per_group: int = 64) ->
     ``guest`` for the copies.  Only keys are read to find the groups, and texts
     are shuffled once.
     """
-    spark = docs.sparkSession
     low, high, rows = docs.agg(F.min(key), F.max(key), F.count("*")).first()
     low, high = (0, 0) if low is None else (low, high)
     width = max(1, (high - low + 1) * rows_per_group // max(rows, 1))
@@ -90,9 +89,7 @@ def with_next(docs: DataFrame, key: str, text: str, rows_per_group: int = 64) ->
     within = Window.partitionBy("block").orderBy(F.desc("group"))
     heads = (first.withColumn("next", F.lead("rank").over(within)).join(below, "block")
              .select(F.col("group").alias("to_group"), F.coalesce("next", "below").alias("rank")))
-    path = new_work_dir(spark, "group-heads")
-    heads.write.parquet(path)  # so that the join knows how small they are
-    guests = (ranked.join(spark.read.parquet(path), "rank").groupBy("to_group")
+    guests = (ranked.join(stored(heads, "group-heads"), "rank").groupBy("to_group")
               .agg(F.min("text").alias("text")))
     both = (ranked.select("group", "rank", "key", "text", F.lit(False).alias("guest"))
             .unionByName(guests.select(F.col("to_group").alias("group"), F.lit(None).cast("long").alias("rank"),

@@ -12,26 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.tables import broadcast_small, stored
+
 FIELD = "*"
 
 
-def line_templates(lines: DataFrame, leading: int, least_agreement: float) -> DataFrame:
-    """(``line``, ``template``): the template of each distinct masked line that has company in its leaf.
+def leaf_templates(lines: DataFrame, least_agreement: float) -> DataFrame:
+    """(``id``, ``template``) of the lines that agree with others in their leaf.
 
-    ``lines`` has distinct masked lines.  In a leaf, a token that most lines have
-    in its place is constant.  Lines that agree with the constant tokens in
-    ``least_agreement`` of all places share the leaf's template.
+    ``lines`` has ``id``, ``leaf`` and the masked ``line``.  In a leaf, a token
+    that most lines have in its place is constant.  Lines that agree with the
+    constant tokens in ``least_agreement`` of all places share the leaf's template.
     """
-    tokens = F.split("line", " ")
-    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading))
-    placed = lines.select("line", leaf.alias("leaf"), F.size(tokens).alias("size"))
-    shared = placed.groupBy("leaf").agg(F.count("*").alias("lines")).where("lines > 1")
-    words = (placed.join(shared, "leaf")
-             .select("leaf", "lines", "size", F.xxhash64("line").alias("id"), F.posexplode(tokens)))
-    constant = (words.groupBy("leaf", "pos", "col").agg(F.count("*").alias("having"), F.first("lines").alias("lines"))
-                .where("having * 2 > lines").select("leaf", "pos", "col"))
-    return (words.join(constant, ["leaf", "pos", "col"]).groupBy("id", "leaf", "size")
-            .agg(F.count("*").alias("equal"))
+    # A line has company when its leaf holds other lines from other texts.
+    crowded = stored(lines.groupBy("leaf").agg(
+        F.min("id").alias("a"), F.max("id").alias("b"), F.min("text_id").alias("c"), F.max("text_id").alias("d"))
+        .where("a != b and c != d").select("leaf"), "crowded-leaves")
+    near = stored(lines.select("leaf", "id", "line").join(broadcast_small(crowded), "leaf")
+                  .groupBy("leaf", "id").agg(F.first("line").alias("line")), "crowded-lines")
+    words = near.select("leaf", "id", F.posexplode(F.transform(F.split("line", " "), lambda w: F.xxhash64(w))))
+    most = near.groupBy("leaf").agg(F.count("*").alias("lines"))
+    constant = (words.groupBy("leaf", "pos", "col").agg(F.count("*").alias("having")).where("having > 1")
+                .join(most, "leaf").where("having * 2 > lines").select("leaf", "pos", "col"))
+    return (words.join(constant, ["leaf", "pos", "col"]).groupBy("leaf", "id").agg(F.count("*").alias("equal"))
+            .join(near.select("id", F.size(F.split("line", " ")).alias("size")), "id")
             .where(F.col("equal") >= F.col("size") * least_agreement)
             .select("id", F.col("leaf").alias("template")))
 
@@ -48,25 +52,30 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6
     """
     docs = docs.drop("dropped_lines")
     this = F.xxhash64(F.col(text))
-    masked = F.trim(F.regexp_replace(F.regexp_replace("line", r"\S*\d\S*", FIELD), r"\s+", " "))
-    lines = (docs.where(F.col(text).isNotNull())
-             .select(F.col(key).alias("key"), this.alias("text_id"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-             .select("key", "text_id", "place", masked.alias("line"))
-             .where(F.size(F.split("line", " ")) >= min_words))
-    # Copies of a text, and repeats within it, fold into one row before anything is compared.
-    once = (lines.groupBy("text_id", "line")
-            .agg(F.min("key").alias("key"), F.collect_set("place").alias("places")))
-    templates = line_templates(once.select("line").distinct(), leading, least_agreement)
-    named = (once.withColumn("id", F.xxhash64("line")).join(templates, "id", "left")
-             .select("text_id", "key", "places", F.coalesce("template", "id").alias("template")))
-    recurring = (named.groupBy("template")
-                 .agg(F.count("*").alias("texts"), F.min(F.struct("key", "text_id")).alias("first"))
-                 .where(F.col("texts") >= min_texts).select("template", F.col("first.text_id").alias("keeper")))
-    dropped = (named.join(recurring, "template").where("text_id != keeper")
-               .groupBy("text_id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_places")))
-    split = F.split(text, "\n")
-    kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("_places", i)), "\n")
-    return (docs.withColumn("text_id", this).join(dropped, "text_id", "left")
+    masked = F.regexp_replace("line", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
+    tokens = F.filter(F.split(masked, r"\s+"), lambda w: w != "")
+    lines = stored(
+        docs.where(F.col(text).isNotNull())
+        .select(F.col(key).alias("key"), this.alias("text_id"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
+        .select("key", "text_id", "place", F.explode(F.array(tokens)).alias("tokens"))
+        .where(F.size("tokens") >= min_words)
+        .select("key", "text_id", "place", F.array_join("tokens", " ").alias("line"),
+                F.xxhash64("tokens").alias("id"), F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf")),
+        "masked-lines")
+    # Copies of a text, and repeats within it, fold into one row before texts are counted.
+    once = lines.groupBy("text_id", "id").agg(F.min("key").alias("key"), F.collect_set("place").alias("places"))
+    named = stored(once.join(leaf_templates(lines, least_agreement), "id", "left")
+                   .select("text_id", "key", "places", F.coalesce("template", "id").alias("template")), "line-templates")
+    recurring = stored(named.groupBy("template")
+                       .agg(F.count_distinct("text_id").alias("texts"), F.min(F.struct("key", "text_id")).alias("first"))
+                       .where(F.col("texts") >= min_texts).select("template", F.col("first.text_id").alias("keeper")),
+                       "recurring-templates")
+    dropped = stored(named.join(broadcast_small(recurring), "template").where("text_id != keeper")
+                     .select("text_id", F.explode("places").alias("place")).groupBy("text_id")
+                     .agg(F.collect_set("place").alias("_places")), "dropped-lines")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_places", i)), "\n")
+    return (docs.withColumn("_text_id", this)
+            .join(broadcast_small(dropped.withColumnRenamed("text_id", "_text_id")), "_text_id", "left")
             .select(*(F.when(F.col("_places").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text
                       else F.col(c) for c in docs.columns),
                     F.coalesce(F.size("_places"), F.lit(0)).alias("dropped_lines")))

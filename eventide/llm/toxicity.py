@@ -101,7 +101,7 @@ def fit_machine(toxic: list[str], clean: list[str], landmarks: list[str], cost:
     hit = known[at] == code
     x = np.zeros((len(toxic) + len(clean), project.shape[1]))
     order = np.flatnonzero(hit)
-    for some in np.array_split(order, max(1, len(order) // 50_000)):
+    for some in np.array_split(order, max(1, len(order) // 5000)):
         np.add.at(x, number[some], weight[some, None] * project[at[some]])
     x = np.hstack([x, np.ones((len(x), 1))])
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
@@ -122,7 +122,7 @@ def fit_machine(toxic: list[str], clean: list[str], landmarks: list[str], cost:
     return weights
 
 
-def fit(labelled: DataFrame, texts_per_class: int = 3000, longest_text: int = 20_000,
+def fit(labelled: DataFrame, texts_per_class: int = 1500, longest_text: int = 6000,
         landmarks: int = 400, rounds: int = 4, cost: float = 2000.0) -> ToxicityModel:
     """Fits the model on a bounded sample of ``labelled`` (text, toxic).
 
