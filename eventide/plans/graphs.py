@@ -18,46 +18,65 @@ def identity_edges(landed: DataFrame) -> DataFrame:
             .filter(F.col("client").isNotNull() & F.col("member").isNotNull()).distinct())
 
 
-def identity_stitching(landed: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)``: every node of an edge and the least node it is linked to by any chain.
+
+    Each round links every node's greater neighbours to its least one, then
+    its lesser neighbours likewise, until only stars are left.  Rounds grow
+    with the logarithm of the longest chain, and edges never become more.
+    """
+    def linked(edges: DataFrame, both_ways: bool) -> DataFrame:
+        """Per node, its neighbours on one side linked to the least neighbour."""
+        turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        near = edges.union(turned) if both_ways else edges
+        least = near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        joined = near.join(least, "a")
+        if both_ways:
+            out = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        else:
+            out = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
+                least.select("a", F.col("least").alias("b")))
+        return out.where("a != b").distinct()
+
+    def stats(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    # Every edge points from its greater node to its lesser one.
+    stars = (edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+             .where("a != b").distinct().checkpoint())
+    before, now = None, stats(stars)
+    while now != before:
+        stars = linked(linked(stars, True), False).checkpoint()
+        before, now = now, stats(stars)
+    centres = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
+
+
+def identity_stitching(landed: DataFrame) -> DataFrame:
     """Link clients sharing a signed-in member, across any chain, into one person.
 
-    Connected components of the client-member graph by minimum-label
-    propagation: every node carries the least member id it has reached;
-    clients take the least label of their members and members the least
-    label of their clients, until no client's label changes.  The label is
-    the person key.  Each round is two joins and two partial aggregations.
+    The person key is the least member id among the connected clients' members.
     """
     edges = identity_edges(landed).checkpoint()
-    client = edges.groupBy("client").agg(F.min("member").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        member = (edges.join(client, "client").groupBy("member")
-                  .agg(F.min("label").alias("label")))
-        nxt = (edges.join(member, "member").groupBy("client")
-               .agg(F.min("label").alias("label"))).checkpoint()
-        changed = (nxt.join(client.withColumnRenamed("label", "old"), "client")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        client = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity stitching did not converge in {max_rounds} rounds")
-    sizes = client.groupBy("label").agg(F.count(F.lit(1)).alias("clients"))
-    members = (edges.join(client, "client").select("label", "member").distinct()
-               .groupBy("label").agg(F.count(F.lit(1)).alias("members")))
-    return client.join(sizes, "label").join(members, "label").select(
-        F.col("client").alias("user_pseudo_id"), F.col("label").alias("person_key"),
-        "clients", "members")
+    node = lambda kind: F.concat(F.lit(kind[0]), F.col(kind))
+    found = connected_components(edges.select(node("client").alias("a"), node("member").alias("b")))
+    client = found.select(F.expr("substring(node, 2)").alias("client"), "component").where("node like 'c%'")
+    people = (edges.join(client, "client").groupBy("component")
+              .agg(F.min("member").alias("label"), F.count_distinct("client").alias("clients"),
+                   F.count_distinct("member").alias("members")))
+    return client.join(people, "component").select(
+        F.col("client").alias("user_pseudo_id"), F.col("label").alias("person_key"), "clients", "members")
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread over all nodes.
 
-    Iterates until the L1 change of the rank vector drops below ``tol``;
-    the ranks sum to 1.  Returns ``(node, rank)``.
+    Iterates until no rank changes by more than ``tol`` of itself; damping makes
+    every round's change smaller.  The ranks sum to 1.  Returns ``(node, rank)``.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
-                     F.col(weight).cast("double").alias("w"))
+                     F.col(weight).cast("double").alias("w")).checkpoint()
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))) \
         .distinct().checkpoint()
     n = nodes.count()
@@ -71,7 +90,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
         F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -79,7 +98,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             "node", "has_out", F.col("rank").alias("old"),
             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
         ).checkpoint()
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+        stats = new.agg(F.max(F.abs(F.col("rank") / F.col("old") - 1)).alias("delta"),
                         F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
