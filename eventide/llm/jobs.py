@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, fingerprints, licences, line_templates, packing, sharding, toxicity, warc
+from eventide.llm import decontamination, fingerprints, licences, line_templates, metric_join, ngram_trie, packing, sharding, toxicity, warc
 from eventide.session import new_work_dir
 
 
@@ -82,3 +83,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
     return decontamination.find_leaks(documents(spark, tables_dir),
                                       spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return metric_join.group_similar(documents(spark, tables_dir), size=4, least=Fraction(85, 100))
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of the documents that aren't held out."""
+    docs = documents(spark, tables_dir).withColumn("held_out", held_out(7, 2))
+    return ngram_trie.score_with_trie(docs).withColumn("held_out", held_out(7, 2))
