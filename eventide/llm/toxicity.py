@@ -29,6 +29,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 LETTERS = 64  # letter codes; 0 separates words, 1 and 2 mark a word's start and end
 SPAN = 6  # a triple's letters lie within so many characters
 DECAY = 0.6  # weight of each skipped character
+SOME_WORDS = 5000  # words whose triples are held at once
 STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 CODES = np.array([3 + c - 97 if 97 <= c < 123 else 29 + c % 35 for c in range(0x3000)], np.int32)
 CACHED_WORDS = 800_000
@@ -71,8 +72,12 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def score_words(words: list[str], weights: np.ndarray) -> np.ndarray:
-    number, code, weight = triples(words)
-    return np.bincount(number, weight * weights[code], len(words))
+    scores = []
+    for i in range(0, len(words), SOME_WORDS):
+        some = words[i:i + SOME_WORDS]
+        number, code, weight = triples(some)
+        scores.append(np.bincount(number, weight * weights[code], len(some)))
+    return np.concatenate(scores)
 
 
 def unlike(texts: Iterator[str]) -> list[str]:
@@ -96,14 +101,15 @@ def fit_machine(toxic: list[str], clean: list[str], landmarks: list[str], cost:
     values, vectors = np.linalg.eigh(table.T @ table)
     keep = values > 1e-6 * values[-1]
     project = table @ (vectors[:, keep] / np.sqrt(values[keep]))
-    number, code, weight = triples(toxic + clean)
-    at = np.minimum(np.searchsorted(known, code), len(known) - 1)
-    hit = known[at] == code
-    x = np.zeros((len(toxic) + len(clean), project.shape[1]))
-    order = np.flatnonzero(hit)
-    for some in np.array_split(order, max(1, len(order) // 5000)):
-        np.add.at(x, number[some], weight[some, None] * project[at[some]])
-    x = np.hstack([x, np.ones((len(x), 1))])
+    column = np.zeros(LETTERS ** 3, np.int64)
+    column[known] = np.arange(len(known))
+    known_code = np.zeros(LETTERS ** 3, bool)
+    known_code[known] = True
+    x = np.ones((len(toxic) + len(clean), project.shape[1] + 1))
+    for i, word in enumerate(toxic + clean):
+        _, code, weight = triples([word])
+        hit = known_code[code]
+        x[i, :-1] = weight[hit] @ project[column[code[hit]]]
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     share = cost * np.repeat([0.5 / len(toxic), 0.5 / len(clean)], [len(toxic), len(clean)])
     ridge = np.eye(x.shape[1])
