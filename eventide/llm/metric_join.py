@@ -30,7 +30,7 @@ from eventide.llm.tables import broadcast_small, stored
 from eventide.plans.graphs import connected_components
 
 MISS = 1e-8
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -180,7 +180,7 @@ def count_blocks(docs: DataFrame, key: str, text: str, shards: int, send_counts:
                 lengths.append(len(words) + 1)
                 ids.append(doc)
                 held.append(out)
-                if len(known) > 800_000:
+                if len(known) > 200_000:
                     known.clear()
                 if len(lengths) % 64 == 0 and sum(lengths) > BLOCK_TOKENS:
                     yield flush()

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 # The word cache is refilled beyond this many words; only speed depends on it.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
 # Separators that str.split() knows but tokenizers take as text.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 _WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
@@ -52,8 +52,8 @@ class WordEncoder:
             marked = _MARKED.fullmatch(plain) if plain[-1] in ".,!?;:" else None
             parts[word] = marked.groups() if marked else (plain,)
         new = list({p for found in parts.values() for p in found if p not in self.cache})
-        for i in range(0, len(new), 20_000):
-            some = new[i:i + 20_000]
+        for i in range(0, len(new), 5000):
+            some = new[i:i + 5000]
             for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 ids = found.ids
                 self.cache[part] = struct.pack(f"<{len(ids)}I", *ids)
@@ -176,8 +176,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
 
         for taken in batches:
             key_type = taken.schema.field(0).type
-            for at in range(0, taken.num_rows, 256):
-                part = taken.slice(at, 256)
+            for at in range(0, taken.num_rows, 64):
+                part = taken.slice(at, 64)
                 texts = [x or "" for x in part.column(1).to_pylist()]
                 for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
                     ids += end

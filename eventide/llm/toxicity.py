@@ -32,7 +32,7 @@ DECAY = 0.6  # weight of each skipped character
 SOME_WORDS = 5000  # words whose triples are held at once
 STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 CODES = np.array([3 + c - 97 if 97 <= c < 123 else 29 + c % 35 for c in range(0x3000)], np.int32)
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
 # Runs of single letters with blanks between them count as one word too.
 _SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\w)")
 _NOT_LETTERS = re.compile(r"[\W_]+")
