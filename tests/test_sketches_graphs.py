@@ -124,6 +124,14 @@ def test_identity_chain_needs_several_rounds(spark):
     assert got == {f"c{i}": ("m1", 5, 5) for i in range(1, 6)}
 
 
+def test_long_identity_chain_is_one_person(spark):
+    # 300 clients, each sharing a member with the next.
+    rows = [(f"c{i}", f"m{j}") for i in range(300) for j in (i, i + 1)]
+    got = identity_stitching(spark.createDataFrame(rows, "user_pseudo_id string, user_id string")).collect()
+    assert len(got) == 300
+    assert {tuple(r)[1:] for r in got} == {("m0", 300, 301)}
+
+
 def _pagerank_dense(edges, d=0.85):
     nodes = sorted({s for s, _, _ in edges} | {t for _, t, _ in edges})
     idx = {n: i for i, n in enumerate(nodes)}
