@@ -180,7 +180,7 @@ def link_regions(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFr
                          .where("x != y").select("band"))
         members = stored(rest.join(mixed_regions, "band"), "region-members").select(
             "band", "id", "n", "component", "distance")
-        pivots *= 4
+        pivots *= 16
     return components
 
 
