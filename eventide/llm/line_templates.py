@@ -30,12 +30,13 @@ def leaf_templates(lines: DataFrame, least_agreement: float) -> DataFrame:
         .where("a != b and c != d").select("leaf"), "crowded-leaves")
     near = stored(lines.select("leaf", "id", "line").join(broadcast_small(crowded), "leaf")
                   .groupBy("leaf", "id").agg(F.first("line").alias("line")), "crowded-lines")
-    words = near.select("leaf", "id", F.posexplode(F.transform(F.split("line", " "), lambda w: F.xxhash64(w))))
+    tokens = F.split("line", " ")
+    words = near.select("leaf", "id", F.size(tokens).alias("size"),
+                        F.posexplode(F.transform(tokens, lambda w: F.xxhash64(w))))
     most = near.groupBy("leaf").agg(F.count("*").alias("lines"))
     constant = (words.groupBy("leaf", "pos", "col").agg(F.count("*").alias("having")).where("having > 1")
                 .join(most, "leaf").where("having * 2 > lines").select("leaf", "pos", "col"))
-    return (words.join(constant, ["leaf", "pos", "col"]).groupBy("leaf", "id").agg(F.count("*").alias("equal"))
-            .join(near.select("id", F.size(F.split("line", " ")).alias("size")), "id")
+    return (words.join(constant, ["leaf", "pos", "col"]).groupBy("leaf", "id", "size").agg(F.count("*").alias("equal"))
             .where(F.col("equal") >= F.col("size") * least_agreement)
             .select("id", F.col("leaf").alias("template")))
 
@@ -53,7 +54,7 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6
     docs = docs.drop("dropped_lines")
     this = F.xxhash64(F.col(text))
     masked = F.regexp_replace("line", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
-    tokens = F.filter(F.split(masked, r"\s+"), lambda w: w != "")
+    tokens = F.array_remove(F.split(masked, r"\s+"), "")
     lines = stored(
         docs.where(F.col(text).isNotNull())
         .select(F.col(key).alias("key"), this.alias("text_id"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
