@@ -8,6 +8,11 @@ member; members linked to it are done.  What is left is joined recursively with
 new pivots, and only with members inside the triangle window, until each region
 is one group or all its pairs are settled.  Every link rests on the exact sets.
 
+Members of a large group of near copies may all be equally far from a pivot, and
+then no window parts them.  So each set also has a short sketch of parities: every
+element flips one bit, and two sketches differ in no more bits than their sets do
+in elements.  Pairs with sketches too far apart are never formed.
+
 Pivots alone can't make the first regions: unrelated texts are all at a distance
 near 1 from any pivot, so every window would hold the whole table.  There are
 enough bands for a pair at the bound to miss all regions with a probability of
@@ -23,7 +28,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import broadcast_small, stored
@@ -31,6 +36,7 @@ from eventide.plans.graphs import connected_components
 
 MISS = 1e-8
 CACHED_WORDS = 200_000
+SKETCH_BITS = 512
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,22 +105,44 @@ def describe_sets(docs: DataFrame, key: str, text: str, size: int, bands: int, r
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, id long, bands array<long>")
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """``SKETCH_BITS`` bits as whole numbers; each element flips one."""
+    bits = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def sketches_allow(n: Column, other_n: Column, sketch: Column, other: Column, least: Fraction) -> Column:
+    """False for pairs whose sketches show a similarity below ``least``.
+
+    Linked sets differ in ``most`` elements at the utmost, and those seldom all
+    flip different bits.  Six standard deviations are left for chance.
+    """
+    most = (n + other_n) * float((1 - least) / (1 + least))
+    half = SKETCH_BITS / 2
+    expected = half * (1 - F.exp(-most / half))
+    bits = sum((F.bit_count(sketch[i].bitwiseXOR(other[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return bits <= F.least(most + 1e-6, expected + 3 * math.sqrt(SKETCH_BITS))
+
+
 def exact_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """``id`` and the set's sorted hashes as bytes."""
+    """``id``, the set's sorted hashes as bytes, and their ``sketch``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             rows = []
             for wanted, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes = shingle_set(value, size, known).tobytes()
+                shingles = shingle_set(value, size, known)
+                hashes = shingles.tobytes()
                 if set_id(hashes) == wanted:  # else another text with the same key
-                    rows.append((wanted, hashes))
+                    rows.append((wanted, hashes, parity_sketch(shingles)))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
-                                              pa.array([r[1] for r in rows], pa.binary())], names=["id", "hashes"])
+                                              pa.array([r[1] for r in rows], pa.binary()),
+                                              pa.array([r[2] for r in rows], pa.list_(pa.int64()))],
+                                             names=["id", "hashes", "sketch"])
             if len(known) > CACHED_WORDS:
                 known.clear()
 
-    return docs.select("id", text).mapInArrow(run, "id long, hashes binary")
+    return docs.select("id", text).mapInArrow(run, "id long, hashes binary, sketch array<long>")
 
 
 def common_hashes(pairs: DataFrame) -> DataFrame:
@@ -140,7 +168,7 @@ def measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def link_regions(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame | None:
     """(``node``, ``component``) of all linked sets, or None without links.
 
-    ``members`` has ``band``, ``id`` and the set size ``n``; ``sets`` the hashes.
+    ``members`` has ``band``, ``id``, the set size ``n`` and the ``sketch``; ``sets`` the hashes.
     """
     top, bottom = least.numerator, least.denominator
     members = members.withColumns({"component": F.col("id"), "distance": F.lit(None).cast("double")})
@@ -149,14 +177,16 @@ def link_regions(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFr
     while members.limit(1).count():
         # One pivot for each residue; ids are hashes, so each is a random member.
         chosen = stored(members.groupBy("band", F.pmod("id", F.lit(pivots)).alias("part"))
-                        .agg(F.min(F.struct("id", "n", "component", "distance")).alias("p"))
+                        .agg(F.min(F.struct("id", "n", "component", "distance", "sketch")).alias("p"))
                         .select("band", F.col("p.id").alias("pivot"), F.col("p.n").alias("pivot_n"),
+                                F.col("p.sketch").alias("pivot_sketch"),
                                 F.col("p.component").alias("pivot_component"), F.col("p.distance").alias("pivot_distance")),
                         "pivots")
         in_window = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= float(1 - least) + 1e-9, F.lit(True))
         may_link = F.least("n", "pivot_n") * bottom >= F.greatest("n", "pivot_n") * top
+        near = sketches_allow(F.col("n"), F.col("pivot_n"), F.col("sketch"), F.col("pivot_sketch"), least)
         first = F.col("id") < F.col("pivot")
-        pairs = (members.join(chosen, "band").where((F.col("component") != F.col("pivot_component")) & in_window & may_link)
+        pairs = (members.join(chosen, "band").where((F.col("component") != F.col("pivot_component")) & in_window & may_link & near)
                  .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"),
                          F.when(first, F.col("n")).otherwise(F.col("pivot_n")).alias("na"),
                          F.when(first, F.col("pivot_n")).otherwise(F.col("n")).alias("nb")).distinct())
@@ -179,7 +209,7 @@ def link_regions(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFr
         mixed_regions = (rest.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                          .where("x != y").select("band"))
         members = stored(rest.join(mixed_regions, "band"), "region-members").select(
-            "band", "id", "n", "component", "distance")
+            "band", "id", "n", "sketch", "component", "distance")
         pivots *= 16
     return components
 
@@ -208,6 +238,7 @@ def group_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4,
                     .groupBy("id").agg(F.min(key).alias("wanted_key")), "texts-to-read")
     texts = docs.select(key, text).join(broadcast_small(wanted), F.col(key).eqNullSafe(F.col("wanted_key")))
     sets = stored(exact_sets(texts, text, size), "exact-sets")
+    members = stored(members.join(sets.select("id", "sketch").distinct(), "id"), "sketched-members")
     components = link_regions(members, sets, least)
     grouped = described.select(key, "n_shingles", "id")
     if components is not None:

@@ -6,6 +6,9 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from eventide.llm import metric_join
 
 
@@ -47,3 +50,18 @@ def test_odd_tables_have_groups_too(spark):
     found = sorted((r.doc_id or -1, r.component_id or -1) for r in metric_join.group_similar(df).collect())
     assert found == [(-1, -1), (-1, 4), (4, 4), (4, 4), (4, 4)]
     assert metric_join.group_similar(df.limit(0)).count() == 0
+
+
+def test_sketches_never_part_linked_sets(spark):
+    random = np.random.default_rng(3)
+    rows = []
+    for size in (1, 20, 150, 3000):
+        for changed in (0, 1, size // 14, size // 12, size // 2):
+            x = random.integers(0, 2 ** 63, size + changed, np.uint64)
+            a, b = x[:size], x[changed:]
+            common = size - changed
+            rows.append((size, metric_join.parity_sketch(a).tolist(), metric_join.parity_sketch(b).tolist(), common / (size + changed)))
+    found = spark.createDataFrame(rows, "n long, a array<long>, b array<long>, similarity double").withColumn(
+        "near", metric_join.sketches_allow(F.col("n"), F.col("n"), F.col("a"), F.col("b"), Fraction(85, 100))).collect()
+    assert all(r.near for r in found if r.similarity >= 0.85)
+    assert not any(r.near for r in found if r.n == 150 and r.similarity < 0.5)
