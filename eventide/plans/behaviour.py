@@ -75,23 +75,36 @@ def daily_traffic_anomalies(events: DataFrame, window_days: int = 7, z_threshold
     """Days and traffic sources whose event volume departs from their recent norm.
 
     For each (day, source) the norm is the mean and standard deviation of
-    the source's daily events over the previous ``window_days`` days that
-    had traffic; a day is anomalous when its z-score exceeds
-    ``z_threshold`` in either direction (with at least ``min_history``
-    earlier days).  Days are property-zone dates of the event time.
+    the source's daily events over the previous ``window_days`` days; a day
+    is anomalous when its z-score exceeds ``z_threshold`` in either
+    direction (with at least ``min_history`` earlier days).  The deviation
+    counts as the mean's square root at least, so a spike after constant
+    traffic stands out.  From its first day on, a source has a row for every
+    day, also for those without traffic; ``(all)`` is all sources together.
+    Days are property-zone dates of the event time; events without one are
+    left out.
     """
-    daily = events.select(
-        property_day_key("event_timestamp").alias("day"),
+    counts = events.where("event_timestamp is not null").select(
+        F.unix_date(F.to_date(property_day_key("event_timestamp"), "yyyyMMdd")).alias("day_n"),
         F.coalesce(F.col("traffic_source.source"), F.lit("(none)")).alias("source")
-    ).groupBy("day", "source").agg(F.count(F.lit(1)).alias("events"))
-    daily = daily.withColumn("day_n", F.unix_date(F.to_date("day", "yyyyMMdd")))
+    ).groupBy("day_n", "source").agg(F.count(F.lit(1)).alias("events"))
+    counts = counts.checkpoint()
+    counts = counts.unionByName(counts.groupBy("day_n").agg(F.sum("events").alias("events"))
+                                .withColumn("source", F.lit("(all)")))
+    last = counts.agg(F.max("day_n")).first()[0]
+    calendar = counts.groupBy("source").agg(F.min("day_n").alias("first")).select(
+        "source", F.explode(F.sequence("first", F.lit(last).cast("int"))).alias("day_n"))
+    daily = calendar.join(counts, ["source", "day_n"], "left").select(
+        F.date_format(F.date_from_unix_date("day_n"), "yyyyMMdd").alias("day"), "day_n", "source",
+        F.coalesce("events", F.lit(0)).alias("events"))
     w = (Window.partitionBy("source").orderBy("day_n")
          .rangeBetween(-window_days, -1))
     out = (daily.withColumn("history_days", F.count("events").over(w))
            .withColumn("baseline_mean", F.avg("events").over(w))
            .withColumn("baseline_std", F.stddev_samp("events").over(w)))
-    z = (F.col("events") - F.col("baseline_mean")) / F.col("baseline_std")
-    out = out.withColumn("z_score", F.when(F.col("baseline_std") > 0, z))
+    spread = F.greatest("baseline_std", F.sqrt("baseline_mean"))
+    z = (F.col("events") - F.col("baseline_mean")) / F.greatest(spread, F.lit(1.0))
+    out = out.withColumn("z_score", z)
     anomaly = (F.col("history_days") >= min_history) & (F.abs(F.col("z_score")) > z_threshold)
     return out.select("day", "source", "events", "history_days", "baseline_mean", "baseline_std",
                       "z_score", F.coalesce(anomaly, F.lit(False)).alias("anomaly"))

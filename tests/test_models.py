@@ -37,8 +37,9 @@ def test_traffic_anomalies_match_brute_force(spark, events):
         hist = [n for day, n in by_source[r["source"]].items()
                 if 1 <= (d - dt.datetime.strptime(day, "%Y%m%d").date()).days <= 7]
         assert r["history_days"] == len(hist)
-        if len(hist) >= 2 and statistics.stdev(hist) > 0:
-            z = (r["events"] - statistics.mean(hist)) / statistics.stdev(hist)
+        if len(hist) >= 2:
+            spread = max(statistics.stdev(hist), statistics.mean(hist) ** 0.5, 1)
+            z = (r["events"] - statistics.mean(hist)) / spread
             assert abs(r["z_score"] - z) < 1e-9
             assert r["anomaly"] == (len(hist) >= 3 and abs(z) > 3)
 
