@@ -29,10 +29,9 @@ def leaf_templates(lines: DataFrame, least_agreement: float) -> DataFrame:
         F.min("id").alias("a"), F.max("id").alias("b"), F.min("text_id").alias("c"), F.max("text_id").alias("d"))
         .where("a != b and c != d").select("leaf"), "crowded-leaves")
     near = stored(lines.select("leaf", "id", "line").join(broadcast_small(crowded), "leaf")
-                  .groupBy("leaf", "id").agg(F.first("line").alias("line")), "crowded-lines")
-    tokens = F.split("line", " ")
-    words = near.select("leaf", "id", F.size(tokens).alias("size"),
-                        F.posexplode(F.transform(tokens, lambda w: F.xxhash64(w))))
+                  .groupBy("leaf", "id").agg(F.first("line").alias("line"))
+                  .withColumn("size", F.size(F.split("line", " "))), "crowded-lines")
+    words = near.select("leaf", "id", "size", F.posexplode(F.transform(F.split("line", " "), lambda w: F.xxhash64(w))))
     most = near.groupBy("leaf").agg(F.count("*").alias("lines"))
     constant = (words.groupBy("leaf", "pos", "col").agg(F.count("*").alias("having")).where("having > 1")
                 .join(most, "leaf").where("having * 2 > lines").select("leaf", "pos", "col"))
