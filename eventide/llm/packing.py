@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
@@ -19,14 +18,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-# The word cache is refilled beyond this many words; only speed depends on it.
+# Beyond this many words a new cache starts and takes over what is still in use; only speed depends on it.
 CACHED_WORDS = 200_000
 # Separators that str.split() knows but tokenizers take as text.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 _WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 # A word that ends in a letter or digit, and the marks after it: tokens never span the two
 # (but for İ, whose lower case ends in a mark).
-_MARKED = re.compile(r"(.*[^\W_İ])([.,!?;:]+)", re.DOTALL)
+_MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
+_MARKED = re.compile(rf"(.*[^\W_İ])([{re.escape(_MARKS)}]+)", re.DOTALL)
+# Stands between words that go through the tokenizer as one text.
+_BREAK = "\x01"
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -42,29 +44,41 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.break_ids = self.tokenizer.encode(_BREAK, add_special_tokens=False).ids
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
         """Encodes new words by their lower-case stems and the marks after them."""
         parts = {}
         for word in words:
             plain = word.lower() if word.isascii() and "<" not in word else word
-            marked = _MARKED.fullmatch(plain) if plain[-1] in ".,!?;:" else None
+            marked = _MARKED.fullmatch(plain) if plain[-1] in _MARKS else None
             parts[word] = marked.groups() if marked else (plain,)
         new = list({p for found in parts.values() for p in found if p not in self.cache})
-        for i in range(0, len(new), 5000):
-            some = new[i:i + 5000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                ids = found.ids
-                self.cache[part] = struct.pack(f"<{len(ids)}I", *ids)
+        for i in range(0, len(new), 1000):
+            self.cache.update(zip(new[i:i + 1000], self.encode_words(new[i:i + 1000])))
         for word, found in parts.items():
             self.cache[word] = b"".join([self.cache[p] for p in found])
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word: of all in one text, or one by one where breaks don't part them."""
+        [found] = self.tokenizer.encode_batch_fast([f" {_BREAK} ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        breaks = np.flatnonzero(ids == self.break_ids[0] if len(self.break_ids) == 1 else [])
+        if len(breaks) != len(words) - 1:
+            return [np.array(found.ids, "<u4").tobytes()
+                    for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        packed, ends = ids.tobytes(), [*(4 * breaks).tolist(), 4 * len(ids)]
+        return [packed[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_WORDS.findall(t) if _CONTROLS.search(t) else t.split() for t in texts]
         if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        self.learn([w for w in set().union(*split) if w not in self.cache])
+            self.older, self.cache = self.cache, {}
+        missing = set().union(*split).difference(self.cache)
+        self.cache.update({w: self.older[w] for w in missing if w in self.older})
+        self.learn([w for w in missing if w not in self.older])
         known = self.cache.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
