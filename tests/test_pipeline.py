@@ -45,6 +45,14 @@ def test_land_one_file_per_day_and_reland_replaces_only_that_day(spark, sf001, s
     assert _same(landed, latest_shard(raw, "20250301").select(*EXPORT_COLUMNS))
 
 
+def test_days_get_few_files_however_many_tasks_hold_their_rows(spark, sf001, scratch):
+    fact = spark.read.parquet(f"{sf001}/fact_history.parquet")
+    write_day_partitioned(fact.repartition(16), f"{scratch}/balanced")
+    profile = fact_file_profile(spark, f"{scratch}/balanced")
+    assert profile.agg(F.max("files")).first()[0] <= 2
+    assert profile.agg(F.sum("rows")).first()[0] == fact.count()
+
+
 def test_latest_shard_takes_highest_attempt(spark, sf001):
     raw = _raw(spark, sf001)
     runs = {r[0] for r in latest_shard(raw, "20250303").select("land_run").distinct().collect()}
