@@ -17,6 +17,17 @@ TEXTS = [None, "", " \n", "One two, three.", "a b\x1cc É́tÉ ΑΣ ΣΑΣ 12,5
          "A.b!! …!! (it's), ?! \xa0x\u2028y e\u0301, İ. _. 5.", "word " * 3000, *(f"text {i} " * (7 * i % 400) for i in range(60))]
 
 
+def test_word_ids_equal_the_plain_tokenizers(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Marks around words, and the control character that parts words inside the encoder; made up for the test.
+    texts = ["Dog's (dog's) it's' \"Quoted\"*** end&&&", "a \x01 b", "x\x01y\x01", "\x01", "<|endoftext|>, b|> \u0130.", ""]
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)  # the cache turns over at every text
+    encoder = packing.WordEncoder(path)
+    for text in texts * 2:
+        found = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
+        assert found == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token_once_without_padding(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)],
