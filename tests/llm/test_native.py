@@ -94,3 +94,15 @@ def test_leaks_are_found_as_written_and_with_new_values(spark):
     assert found == {(1, 1): 0, (2, 1): 4, (4, 2): 0, (8, 1): 0, (None, 1): 0}
     assert decontamination.find_leaks(docs.limit(0), bench).count() == 0
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_leaks_are_found_after_other_variants(spark):
+    item = "a train leaves at 7 and drives 120 km to reach the coast before 9 so how fast does it drive on the way"
+    part = item.replace("120", "80")[:70]
+    longer = item.replace("the coast", "the very far coast")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(1, f"{part}. {item}"), (2, f"{part}. Some other words stand here. {longer}"), (3, item.replace("120", "80")),
+            (4, " ".join(item.replace("120", str(n)) for n in range(200, 240)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.changed_slots for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {1: 0, 2: 0, 3: 1, 4: 1}
