@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of the benchmark's templates are hash-joined to those of the documents.
 Matching windows then show what stands in each slot: in a re-parameterised
-question one benchmark value always becomes the same new value.
+question one benchmark value always becomes the same new value.  Items made mostly
+of placeholders, and short ones, are also searched for word by word.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ def templates(text: Column) -> Column:
 def item_windows(items: DataFrame, window: int) -> DataFrame:
     """(``item_id``, ``reading``, ``item_at``, ``hash``): the windows that items are searched by.
 
-    Reading 0 has the template windows with more words than placeholders.
+    Reading 0 has the template windows with more words than placeholders.  Where
+    these are less than half of an item's windows, all windows of its own tokens
+    are added; their reading is their size, that of the whole item if it is shorter.
     """
     slots = lambda tokens: F.size(F.filter(tokens, lambda x: x.isin(*SLOTS)))
     width = F.least(F.size("template"), F.lit(window))
@@ -57,7 +60,8 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
         return rows.select("item_id", reading.alias("reading"), F.inline(F.transform(places, lambda i: F.struct(
             (i - 1).alias("item_at"), F.xxhash64(F.slice(tokens, i, F.col("width"))).alias("hash")))))
 
-    return hashed(items, F.lit(0), "usable", "template")
+    return hashed(items, F.lit(0), "usable", "template").unionByName(
+        hashed(items.where(F.size("usable") * 2 < F.size("starts")), F.col("width"), "starts", "values"))
 
 
 def passages(hits: Column) -> Column:
@@ -92,7 +96,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     ``share`` is the part of the item's windows found in one passage, at least
     ``least_share``; ``changed_slots`` counts slots with a new value.  A passage
     doesn't count when one benchmark value stands for several new ones in it.
-    Windows need more words than placeholders; items shorter than ``window`` match nothing.
+    Items with few windows of more words than placeholders are also found by their
+    own tokens, and those shorter than ``window`` only as a whole, word for word.
     Null and empty texts match nothing.  Repeated documents and items count once.
     Either table may be empty.
     """

@@ -96,6 +96,17 @@ def test_leaks_are_found_as_written_and_with_new_values(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_and_equations_are_found_word_for_word(spark):
+    bench = spark.createDataFrame([(1, "Solve 3x + 4y = 12 and 5x - 2y = 8"), (2, "What is the capital of France?"),
+                                   (3, "?"), (4, "")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Homework: solve 3x + 4y = 12 and 5x - 2y = 8. Good luck"), (2, "Ask: what is the capital of France? Paris"),
+        (3, "Solve 7x + 9y = 15 and 6x - 3y = 4"), (4, "What is the capital of Spain?"), (5, ""), (6, None),
+    ], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.share, r.changed_slots) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {(1, 1, 1.0, 0), (2, 2, 1.0, 0)}
+
+
 def test_leaks_are_found_after_other_variants(spark):
     item = "a train leaves at 7 and drives 120 km to reach the coast before 9 so how fast does it drive on the way"
     part = item.replace("120", "80")[:70]
