@@ -4,7 +4,8 @@ The tree has a fixed depth: token count, then the leading tokens.  Tokens with
 digits are variable fields from the start.  In each leaf, further fields that
 vary between otherwise equal lines become variable as well.  A template that
 recurs in enough different texts is boilerplate: it stays where it occurs first
-and is dropped elsewhere, so that the corpus loses no content altogether.
+and is dropped elsewhere, so that the corpus loses no content altogether.  Lines
+with few words beside their fields, such as rows of numbers, recur only as they are.
 """
 
 from __future__ import annotations
@@ -41,11 +42,12 @@ def leaf_templates(lines: DataFrame, least_agreement: float) -> DataFrame:
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6, leading: int = 3,
-                         least_agreement: float = 0.7, key: str = "doc_id", text: str = "text") -> DataFrame:
+                         min_constant: int = 3, least_agreement: float = 0.7, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with recurring lines removed from ``text``; ``dropped_lines`` counts them.
 
     A template recurs when lines of it, ``min_words`` or longer, occur in
-    ``min_texts`` different texts; exact copies of a text count once.  The row
+    ``min_texts`` different texts; exact copies of a text count once.  A line
+    with less than ``min_constant`` tokens without digits is its own template.  The row
     with the least ``key`` keeps its lines.  Null and empty texts, shorter lines
     and all rows and other columns pass unchanged; a column named
     ``dropped_lines`` is replaced.
@@ -54,17 +56,20 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6
     this = F.xxhash64(F.col(text))
     masked = F.regexp_replace("line", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
     tokens = F.array_remove(F.split(masked, r"\s+"), "")
+    own = F.array_remove(F.split("line", r"\s+"), "")
+    templated = F.size(F.array_remove("tokens", FIELD)) >= min_constant
     lines = stored(
         docs.where(F.col(text).isNotNull())
         .select(F.col(key).alias("key"), this.alias("text_id"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-        .select("key", "text_id", "place", F.explode(F.array(tokens)).alias("tokens"))
+        .select("key", "text_id", "place", "line", F.explode(F.array(tokens)).alias("tokens"))
         .where(F.size("tokens") >= min_words)
-        .select("key", "text_id", "place", F.array_join("tokens", " ").alias("line"),
-                F.xxhash64("tokens").alias("id"), F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf")),
+        .select("key", "text_id", "place", F.when(templated, F.array_join("tokens", " ")).alias("line"),
+                F.when(templated, F.xxhash64("tokens")).otherwise(F.xxhash64(F.lit("as it is"), own)).alias("id"),
+                F.when(templated, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))).alias("leaf")),
         "masked-lines")
     # Copies of a text, and repeats within it, fold into one row before texts are counted.
     once = lines.groupBy("text_id", "id").agg(F.min("key").alias("key"), F.collect_set("place").alias("places"))
-    named = stored(once.join(leaf_templates(lines, least_agreement), "id", "left")
+    named = stored(once.join(leaf_templates(lines.where("leaf is not null"), least_agreement), "id", "left")
                    .select("text_id", "key", "places", F.coalesce("template", "id").alias("template")), "line-templates")
     recurring = stored(named.groupBy("template")
                        .agg(F.count_distinct("text_id").alias("texts"), F.min(F.struct("key", "text_id")).alias("first"))

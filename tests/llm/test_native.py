@@ -117,3 +117,10 @@ def test_leaks_are_found_after_other_variants(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.changed_slots for r in decontamination.find_leaks(docs, bench).collect()}
     assert found == {1: 0, 2: 0, 3: 1, 4: 1}
+
+
+def test_rows_of_numbers_recur_only_as_they_are(spark):
+    rows = [(i, " ".join(str(i * 10 + k) for k in range(6)) + "\n1 2 3 4 5 6") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(df).collect()}
+    assert found == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
