@@ -41,14 +41,16 @@ def leaf_templates(lines: DataFrame, least_agreement: float) -> DataFrame:
             .select("id", F.col("leaf").alias("template")))
 
 
-def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6, leading: int = 3,
-                         min_constant: int = 3, least_agreement: float = 0.7, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6, long_words: int = 50,
+                         leading: int = 3, min_constant: int = 3, least_agreement: float = 0.7, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with recurring lines removed from ``text``; ``dropped_lines`` counts them.
 
     A template recurs when lines of it, ``min_words`` or longer, occur in
-    ``min_texts`` different texts; exact copies of a text count once.  A line
+    ``min_texts`` different texts, or in two if they have ``long_words``; exact
+    copies of a text count once.  Shorter lines recur only as they are, and as short
+    phrases also meet by chance, each word less doubles the number of texts.  A line
     with less than ``min_constant`` tokens without digits is its own template.  The row
-    with the least ``key`` keeps its lines.  Null and empty texts, shorter lines
+    with the least ``key`` keeps its lines.  Null and empty texts
     and all rows and other columns pass unchanged; a column named
     ``dropped_lines`` is replaced.
     """
@@ -57,23 +59,27 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6
     masked = F.regexp_replace("line", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
     tokens = F.array_remove(F.split(masked, r"\s+"), "")
     own = F.array_remove(F.split("line", r"\s+"), "")
-    templated = F.size(F.array_remove("tokens", FIELD)) >= min_constant
+    templated = (F.size("tokens") >= min_words) & (F.size(F.array_remove("tokens", FIELD)) >= min_constant)
+    enough = (F.when(F.col("size") >= long_words, min(2, min_texts)).when(F.col("size") >= min_words, min_texts)
+              .otherwise(min_texts * F.pow(F.lit(2), min_words - F.col("size"))))
     lines = stored(
         docs.where(F.col(text).isNotNull())
         .select(F.col(key).alias("key"), this.alias("text_id"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
         .select("key", "text_id", "place", "line", F.explode(F.array(tokens)).alias("tokens"))
-        .where(F.size("tokens") >= min_words)
-        .select("key", "text_id", "place", F.when(templated, F.array_join("tokens", " ")).alias("line"),
+        .where(F.size("tokens") > 0)
+        .select("key", "text_id", "place", F.size("tokens").alias("size"), F.when(templated, F.array_join("tokens", " ")).alias("line"),
                 F.when(templated, F.xxhash64("tokens")).otherwise(F.xxhash64(F.lit("as it is"), own)).alias("id"),
                 F.when(templated, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))).alias("leaf")),
         "masked-lines")
     # Copies of a text, and repeats within it, fold into one row before texts are counted.
-    once = lines.groupBy("text_id", "id").agg(F.min("key").alias("key"), F.collect_set("place").alias("places"))
+    once = lines.groupBy("text_id", "id").agg(F.min("key").alias("key"), F.first("size").alias("size"),
+                                                F.collect_set("place").alias("places"))
     named = stored(once.join(leaf_templates(lines.where("leaf is not null"), least_agreement), "id", "left")
-                   .select("text_id", "key", "places", F.coalesce("template", "id").alias("template")), "line-templates")
+                   .select("text_id", "key", "size", "places", F.coalesce("template", "id").alias("template")), "line-templates")
     recurring = stored(named.groupBy("template")
-                       .agg(F.count_distinct("text_id").alias("texts"), F.min(F.struct("key", "text_id")).alias("first"))
-                       .where(F.col("texts") >= min_texts).select("template", F.col("first.text_id").alias("keeper")),
+                       .agg(F.count_distinct("text_id").alias("texts"), F.min(F.struct("key", "text_id")).alias("first"),
+                            F.first("size").alias("size"))
+                       .where(F.col("texts") >= enough).select("template", F.col("first.text_id").alias("keeper")),
                        "recurring-templates")
     dropped = stored(named.join(broadcast_small(recurring), "template").where("text_id != keeper")
                      .select("text_id", F.explode("places").alias("place")).groupBy("text_id")

@@ -124,3 +124,14 @@ def test_rows_of_numbers_recur_only_as_they_are(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(df).collect()}
     assert found == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
+
+
+def test_short_lines_recur_in_many_texts_and_long_ones_in_two(spark):
+    rng = random.Random(8)
+    long, medium = prose(rng, 60), prose(rng, 12)
+    rows = [(i, f"{prose(rng, 20)}\nAll rights reserved.\nPage {i}") for i in range(30)]
+    rows += [(50 + i, f"{prose(rng, 20)}\n{long}\n{medium}") for i in range(2)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n")[1:] for r in line_templates.drop_recurring_lines(df).collect()}
+    assert found == {i: [*["All rights reserved."] * (i == 0), f"Page {i}"] for i in range(30)} | {
+        50: [long, medium], 51: [medium]}
