@@ -2,7 +2,8 @@
 
 The tree has a fixed depth: token count, then the leading tokens.  Tokens with
 digits are variable fields from the start.  In each leaf, further fields that
-vary between otherwise equal lines become variable as well.  A template that
+vary between otherwise equal lines become variable as well.  A leaf can hold many
+templates: its lines are grouped by the other tokens that they share.  A template that
 recurs in enough different texts is boilerplate: it stays where it occurs first
 and is dropped elsewhere, so that the corpus loses no content altogether.  Lines
 with few words beside their fields, such as rows of numbers, recur only as they are.
@@ -10,20 +11,41 @@ with few words beside their fields, such as rows of numbers, recur only as they
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import broadcast_small, stored
+from eventide.llm.words import bound
 
 FIELD = "*"
 
 
-def leaf_templates(lines: DataFrame, least_agreement: float) -> DataFrame:
+def groupings(leading: int, least_agreement: float) -> tuple[Column, Column]:
+    """Two arrays of groups for a line of ``size`` ``words`` in a ``leaf``.
+
+    The first has a group for each place, of the lines that are equal in all
+    others.  The second has the leaf and parts of it: places are dealt into one
+    set more than may differ, so that lines of a template are equal in some set.
+    """
+    last, free = F.col("size") - 1, F.floor(F.col("size") * (1 - least_agreement) + 1e-9).cast("int")
+    mixed = lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
+    hashes = F.transform("words", lambda w, i: F.xxhash64(w, i))
+    but_one = bound(hashes, lambda h: bound(mixed(h), lambda whole: F.transform(
+        F.sequence(F.lit(leading), last), lambda i: F.xxhash64("leaf", i, whole.bitwiseXOR(F.get(h, i))))))
+    sets = bound(hashes, lambda h: F.transform(
+        F.sequence(F.lit(0), F.least(free, last - leading)), lambda k: F.xxhash64("leaf", F.lit("set"), k, mixed(
+            F.transform(F.sequence(k + leading, last, free + 1), lambda i: F.get(h, i))))))
+    return but_one, F.concat(F.array("leaf"), sets)
+
+
+def leaf_templates(lines: DataFrame, leading: int, min_constant: int, least_agreement: float) -> DataFrame:
     """(``id``, ``template``) of the lines that agree with others in their leaf.
 
-    ``lines`` has ``id``, ``leaf`` and the masked ``line``.  In a leaf, a token
-    that most lines have in its place is constant.  Lines that agree with the
-    constant tokens in ``least_agreement`` of all places share the leaf's template.
+    ``lines`` has ``id``, ``leaf`` and the masked ``line``.  In a group of a leaf's
+    lines, a token that most lines have in its place is constant.  Lines that agree
+    with the constant tokens in ``least_agreement`` of all places, ``min_constant``
+    words among them, share the group's template.  A line in several such groups
+    has the template of the largest.
     """
     # A line has company when its leaf holds other lines from other texts.
     crowded = stored(lines.groupBy("leaf").agg(
@@ -31,14 +53,29 @@ def leaf_templates(lines: DataFrame, least_agreement: float) -> DataFrame:
         .where("a != b and c != d").select("leaf"), "crowded-leaves")
     near = stored(lines.select("leaf", "id", "line").join(broadcast_small(crowded), "leaf")
                   .groupBy("leaf", "id").agg(F.first("line").alias("line"))
-                  .withColumn("size", F.size(F.split("line", " "))), "crowded-lines")
-    words = near.select("leaf", "id", "size", F.posexplode(F.transform(F.split("line", " "), lambda w: F.xxhash64(w))))
-    most = near.groupBy("leaf").agg(F.count("*").alias("lines"))
-    constant = (words.groupBy("leaf", "pos", "col").agg(F.count("*").alias("having")).where("having > 1")
-                .join(most, "leaf").where("having * 2 > lines").select("leaf", "pos", "col"))
-    return (words.join(constant, ["leaf", "pos", "col"]).groupBy("leaf", "id", "size").agg(F.count("*").alias("equal"))
-            .where(F.col("equal") >= F.col("size") * least_agreement)
-            .select("id", F.col("leaf").alias("template")))
+                  .withColumn("words", F.split("line", " ")).withColumn("size", F.size("words"))
+                  .where(F.col("size") > leading), "crowded-lines")
+    but_one, parts = groupings(leading, least_agreement)
+
+    def shared(groups: Column, purpose: str) -> DataFrame:
+        """(``id``, ``group``, ``lines``) for the groups of more than one line; one of those with the same lines."""
+        found = stored(near.select("id", F.explode(groups).alias("group")), purpose)
+        several = found.groupBy("group").agg(F.count("*").alias("lines"), F.bit_xor("id").alias("ids")).where("lines > 1")
+        return found.join(several.groupBy("ids", "lines").agg(F.min("group").alias("group")).drop("ids"), "group")
+
+    fixed = F.size(F.array_remove("words", FIELD)) > min_constant
+    alike = shared(F.when(fixed & (F.col("size") - 1 >= F.col("size") * least_agreement), but_one), "lines-but-one")
+    words = (stored(shared(parts, "line-parts"), "shared-parts").join(near.select("id", "words", "size"), "id")
+             .select("group", "id", "lines", "size", F.posexplode("words").alias("pos", "word"))
+             .withColumn("field", F.col("word") == FIELD).withColumn("word", F.xxhash64("word")))
+    constant = (words.groupBy("group", "pos", "word").agg(F.count("*").alias("having"), F.first("lines").alias("most"))
+                .where("having > 1 and having * 2 > most").select("group", "pos", "word"))
+    agreeing = (words.join(constant, ["group", "pos", "word"]).groupBy("group", "id", "size")
+                .agg(F.count("*").alias("equal"), F.count_if(~F.col("field")).alias("fixed"))
+                .where((F.col("equal") >= F.col("size") * least_agreement) & (F.col("fixed") >= min_constant)))
+    members = stored(alike.select("id", "group").unionByName(agreeing.select("id", "group")), "template-members")
+    return (members.join(members.groupBy("group").agg(F.count("*").alias("lines")), "group")
+            .groupBy("id").agg(F.max(F.struct("lines", "group")).alias("best")).select("id", F.col("best.group").alias("template")))
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6, long_words: int = 50,
@@ -56,7 +93,8 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6
     """
     docs = docs.drop("dropped_lines")
     this = F.xxhash64(F.col(text))
-    masked = F.regexp_replace("line", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
+    masked = F.when(F.col("line").rlike(r"\d"), F.regexp_replace("line", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
+                    ).otherwise(F.col("line"))
     tokens = F.array_remove(F.split(masked, r"\s+"), "")
     own = F.array_remove(F.split("line", r"\s+"), "")
     templated = (F.size("tokens") >= min_words) & (F.size(F.array_remove("tokens", FIELD)) >= min_constant)
@@ -74,7 +112,7 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6
     # Copies of a text, and repeats within it, fold into one row before texts are counted.
     once = lines.groupBy("text_id", "id").agg(F.min("key").alias("key"), F.first("size").alias("size"),
                                                 F.collect_set("place").alias("places"))
-    named = stored(once.join(leaf_templates(lines.where("leaf is not null"), least_agreement), "id", "left")
+    named = stored(once.join(leaf_templates(lines.where("leaf is not null"), leading, min_constant, least_agreement), "id", "left")
                    .select("text_id", "key", "size", "places", F.coalesce("template", "id").alias("template")), "line-templates")
     recurring = stored(named.groupBy("template")
                        .agg(F.count_distinct("text_id").alias("texts"), F.min(F.struct("key", "text_id")).alias("first"),

@@ -135,3 +135,15 @@ def test_short_lines_recur_in_many_texts_and_long_ones_in_two(spark):
     found = {r.doc_id: r.text.split("\n")[1:] for r in line_templates.drop_recurring_lines(df).collect()}
     assert found == {i: [*["All rights reserved."] * (i == 0), f"Page {i}"] for i in range(30)} | {
         50: [long, medium], 51: [medium]}
+
+
+def test_a_leaf_holds_several_templates(spark):
+    rng = random.Random(9)
+    word = lambda: prose(rng, 1) + "x"
+    kinds = [lambda: f"You are reading the {word()} edition of our paper today",
+             lambda: f"You are reading old letters that {word()} wrote to {word()}",
+             lambda: "You are reading " + " ".join(word() for _ in range(7))]
+    rows = [(i, f"{prose(rng, 20)}\n{kinds[min(i % 8, 2)]()}") for i in range(64)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id for r in line_templates.drop_recurring_lines(df).where("dropped_lines = 1").collect()}
+    assert found == {i for i in range(2, 64) if i % 8 < 2}
