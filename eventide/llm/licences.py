@@ -7,6 +7,8 @@ a licence holds where its sentences follow each other.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,16 +67,25 @@ RULES = [
 ]
 
 
-def normalised(text: Column) -> Column:
-    """Lower-case letters and digits with single blanks between them."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+def marked(text: Column) -> Column:
+    """Lower-case letters and digits; between them blanks, line feeds or form feeds.
+
+    A form feed ends a sentence.  A line feed, at a line's end or after a colon,
+    may end one or stand within it.
+    """
+    lines = F.translate(F.lower(text), "\r\f", "\n\n")
+    sentences = F.regexp_replace(lines, r"(?<=[.!?])\s+", "\f")
+    return F.regexp_replace(F.regexp_replace(sentences, r":\s", "\n"), r"[^\p{L}\p{N}\n\f]+", " ")
 
 
-def known_sentences(text: Column, boundary: str, known: dict[str, str]) -> Column:
-    """Identifiers of the known sentences in ``text``, in order."""
-    found = F.filter(F.transform(F.split(text, boundary), normalised), lambda s: s.isin(*known))
-    names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    return F.transform(found, lambda s: F.element_at(names, s))
+def known_sentences(text: Column, known: dict[str, str]) -> Column:
+    """Identifiers of the ``known`` sentences (by their ``marked`` text) in ``text``, in order."""
+    gap = lambda found: r"[ \n\f]+" if "\f" in found[0] else r"[ \n]+"
+    longest = sorted((k.strip() for k in known if k.strip()), key=len, reverse=True)
+    any_known = "|".join(re.sub(r"[ \n\f]+", gap, k) for k in longest)
+    found = F.regexp_extract_all(marked(text), F.lit(rf"(?:^|[\n\f]) ?({any_known})(?= ?(?:[\n\f]|\z))"), F.lit(1))
+    names = F.create_map(*(F.lit(x) for k, name in known.items() for x in (" ".join(k.split()), name)))
+    return F.transform(found, lambda s: F.element_at(names, F.regexp_replace(s, r"[ \n\f]+", " ")))
 
 
 def recognise_licences(docs: DataFrame, text: str = "text", sentences: dict[str, str] | None = None,
@@ -89,10 +100,8 @@ def recognise_licences(docs: DataFrame, text: str = "text", sentences: dict[str,
     session = docs.sparkSession
     sentences, rules = sentences or SENTENCES, rules or RULES
     texts = session.createDataFrame([*sentences.items()], "id string, text string")
-    known = {r.text: r.id for r in texts.select("id", normalised(F.col("text")).alias("text")).collect()}
+    known = {r.text: r.id for r in texts.select("id", marked(F.col("text")).alias("text")).collect()}
     body = F.coalesce(F.col(text), F.lit(""))
-    by_line = known_sentences(body, r"[\r\n]+|(?<=[.!?:])\s+", known)
-    unwrapped = known_sentences(body, r"(?<=[.!?:])\s+|(?:\r?\n\W*){2,}", known)
     joined = F.concat(F.lit("\n"), F.array_join("licence_sentences", "\n"), F.lit("\n"))
     lines = ["\n" + "\n".join(ids) + "\n" for _, ids in rules]
     matches = []
@@ -103,7 +112,5 @@ def recognise_licences(docs: DataFrame, text: str = "text", sentences: dict[str,
             rest = F.replace(rest, F.lit(x), F.lit("\n\n"))
         matches.append(F.when(F.contains(rest, F.lit(line)), F.lit(name)))
     found = docs.drop("licence_sentences", "licences").withColumn(
-        "licence_sentences", F.element_at(F.transform(
-            F.array(F.struct(by_line.alias("a"), unwrapped.alias("b"))),
-            lambda x: F.when(F.size(x.a) >= F.size(x.b), x.a).otherwise(x.b)), 1))
+        "licence_sentences", known_sentences(body, known))
     return found.withColumn("licences", F.array_sort(F.array_distinct(F.array_compact(F.array(*matches)))))

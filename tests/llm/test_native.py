@@ -147,3 +147,10 @@ def test_a_leaf_holds_several_templates(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id for r in line_templates.drop_recurring_lines(df).where("dropped_lines = 1").collect()}
     assert found == {i for i in range(2, 64) if i % 8 < 2}
+
+
+def test_every_known_licence_sentence_is_found(spark):
+    df = spark.createDataFrame([(k, f"Intro.\n{t}\nMore") for k, t in licences.SENTENCES.items()], "id string, text string")
+    found = {r.id: r for r in licences.recognise_licences(df).collect()}
+    assert all(r.licence_sentences == [k] for k, r in found.items())
+    assert found["gpl-grant"].licences == ["GPL-3.0-or-later"] and found["spdx-mit"].licences == ["MIT"]
