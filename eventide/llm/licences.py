@@ -43,7 +43,37 @@ SENTENCES = {
     "spdx-mit": "SPDX-License-Identifier: MIT",
     "spdx-apache": "SPDX-License-Identifier: Apache-2.0",
     "spdx-gpl3": "SPDX-License-Identifier: GPL-3.0-only",
+    "gpl2-grant": "This program is free software; you can redistribute it and/or modify it under the terms "
+                  "of the GNU General Public License as published by the Free Software Foundation; either "
+                  "version 2 of the License, or (at your option) any later version.",
+    "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms "
+                 "of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "gpl2-short": "This work is licensed under the GNU General Public License, version 2.",
+    "lgpl21-grant": "This library is free software; you can redistribute it and/or modify it under the terms "
+                    "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                    "either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms "
+                   "of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                   "either version 3 of the License, or (at your option) any later version.",
+    "agpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms "
+                   "of the GNU Affero General Public License as published by the Free Software Foundation, "
+                   "either version 3 of the License, or (at your option) any later version.",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+                 "without fee is hereby granted, provided that the above copyright notice and this permission "
+                 "notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or "
+                     "without fee is hereby granted, provided that the above copyright notice and this "
+                     "permission notice appear in all copies.",
+    "cc0-dedication": "To the extent possible under law, the author(s) have dedicated all copyright and related "
+                      "and neighboring rights to this software to the public domain worldwide.",
+    "cc0-short": "Licensed under CC0 1.0.",
 }
+# Licences that are also known by their identifier line alone.
+IDENTIFIED = ["BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-only",
+              "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later",
+              "MPL-2.0", "ISC", "CC0-1.0"]
+SENTENCES |= {f"spdx-{name.lower()}": f"SPDX-License-Identifier: {name}" for name in IDENTIFIED}
 
 # Ordered rules: a licence and the sentences that state it, longest first.
 RULES = [
@@ -64,6 +94,18 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
+    ("GPL-2.0-or-later", ["gpl2-grant"]),
+    ("GPL-2.0-only", ["gpl2-only"]),
+    ("GPL-2.0-only", ["gpl2-short"]),
+    ("LGPL-2.1-or-later", ["lgpl21-grant"]),
+    ("LGPL-3.0-or-later", ["lgpl3-grant"]),
+    ("AGPL-3.0-or-later", ["agpl3-grant"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("CC0-1.0", ["cc0-dedication"]),
+    ("CC0-1.0", ["cc0-short"]),
+    *((name, [f"spdx-{name.lower()}"]) for name in IDENTIFIED),
 ]
 
 

@@ -154,3 +154,14 @@ def test_every_known_licence_sentence_is_found(spark):
     found = {r.id: r for r in licences.recognise_licences(df).collect()}
     assert all(r.licence_sentences == [k] for k, r in found.items())
     assert found["gpl-grant"].licences == ["GPL-3.0-or-later"] and found["spdx-mit"].licences == ["MIT"]
+
+
+def test_licences_on_a_line_and_wrapped_are_found_together(spark):
+    wrapped = licences.SENTENCES["bsd-grant"].replace(" with or ", "\n * with or ")
+    rows = [(1, f"Released under the MIT License\nOther text\n * {wrapped}\n"),
+            (2, licences.SENTENCES["mpl2-notice"] + " " + licences.SENTENCES["isc-grant"]),
+            (3, "// SPDX-License-Identifier: LGPL-2.1-or-later\r\nint x;")]
+    found = licences.recognise_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == {
+        1: ["BSD-2-Clause", "MIT"], 2: ["ISC", "MPL-2.0"], 3: ["LGPL-2.1-or-later"]}
+    assert {x for _, ids in licences.RULES for x in ids} == set(licences.SENTENCES)
