@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, fingerprints, licences, line_templates, metric_join, ngram_trie, packing, sharding, toxicity, warc
+from eventide.llm import decontamination, fingerprints, licences, line_templates, metric_join, ngram_trie, packing, quality, sharding, toxicity, warc
 from eventide.session import new_work_dir
 
 
@@ -94,3 +94,10 @@ def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of the documents that aren't held out."""
     docs = documents(spark, tables_dir).withColumn("held_out", held_out(7, 2))
     return ngram_trie.score_with_trie(docs).withColumn("held_out", held_out(7, 2))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts and the verdict of the quality rules for every document."""
+    return quality.apply_rules(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "removed_words")
