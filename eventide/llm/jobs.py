@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, fingerprints, licences, line_templates, metric_join, ngram_trie, packing, quality, sharding, toxicity, warc
+from eventide.llm import decontamination, fingerprints, licences, line_templates, manifest, metric_join, ngram_trie, packing, quality, sharding, toxicity, warc
 from eventide.session import new_work_dir
 
 
@@ -101,3 +101,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.apply_rules(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "removed_words")
+
+
+def proved_documents(docs: DataFrame) -> DataFrame:
+    """Whether each document's ``received_text`` agrees with a manifest of the documents."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    rows = docs.select("doc_id", F.col("lang").alias("part"), manifest.leaf_digest(*fields, "text").alias("leaf"),
+                       manifest.leaf_digest(*fields, "received_text").alias("received"))
+    trees = manifest.build_manifest(rows, ["doc_id"], new_work_dir(docs.sparkSession, "manifest"))
+    return manifest.prove(trees, "received").select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
