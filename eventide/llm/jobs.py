@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, fingerprints, licences, line_templates, manifest, metric_join, ngram_trie, packing, quality, sharding, toxicity, warc
+from eventide.llm import conversations, decontamination, fingerprints, licences, line_templates, manifest, metric_join, ngram_trie, packing, quality, sharding, toxicity, warc
 from eventide.session import new_work_dir
 
 
@@ -112,3 +112,11 @@ def proved_documents(docs: DataFrame) -> DataFrame:
     return manifest.prove(trees, "received").select(
         "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def repaired_conversations(turns: DataFrame, conversation_ids: DataFrame) -> DataFrame:
+    """The repair report of every conversation in ``conversation_ids``, also of those without turns."""
+    found = conversations.repair_report(turns)
+    nothing = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(b""), 256)}
+    return conversation_ids.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id", *[F.coalesce(c, nothing.get(c, F.lit(0))).alias(c) for c in found.columns[1:]])
