@@ -85,23 +85,30 @@ def utc_date_of_timestamp(c) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(as_col(c)), MICROS_PER_DAY).cast("int"))
 
 
-# SQL definitions of the three conversions; bodies are inlined by the optimizer.
+# Signature and body of each SQL function; the optimizer inlines the bodies.
 SQL_FUNCTIONS = {
-    "unix_ms_to_timestamp": (
-        "CREATE OR REPLACE TEMPORARY FUNCTION unix_ms_to_timestamp(x BIGINT) "
-        f"RETURNS TIMESTAMP_NTZ RETURN timestampadd(MILLISECOND, x, {EPOCH_NTZ})"),
-    "unix_micro_to_timestamp": (
-        "CREATE OR REPLACE TEMPORARY FUNCTION unix_micro_to_timestamp(x BIGINT) "
-        f"RETURNS TIMESTAMP_NTZ RETURN timestampadd(MICROSECOND, x, {EPOCH_NTZ})"),
-    "unix_micro_to_timestamp_tz": (
-        "CREATE OR REPLACE TEMPORARY FUNCTION unix_micro_to_timestamp_tz("
-        "x BIGINT, zone STRING DEFAULT 'UTC') "
-        "RETURNS TIMESTAMP RETURN to_utc_timestamp(timestamp_micros(x), zone)"),
+    "unix_ms_to_timestamp":
+        f"(x BIGINT) RETURNS TIMESTAMP_NTZ RETURN timestampadd(MILLISECOND, x, {EPOCH_NTZ})",
+    "unix_micro_to_timestamp":
+        f"(x BIGINT) RETURNS TIMESTAMP_NTZ RETURN timestampadd(MICROSECOND, x, {EPOCH_NTZ})",
+    "unix_micro_to_timestamp_tz":
+        "(x BIGINT, zone STRING DEFAULT 'UTC') RETURNS TIMESTAMP RETURN to_utc_timestamp(timestamp_micros(x), zone)",
 }
 
 
 def register_epoch_functions(spark: SparkSession) -> list[str]:
     """Make the three epoch conversions callable by name from SQL in this session."""
-    for ddl in SQL_FUNCTIONS.values():
-        spark.sql(ddl)
+    for name, definition in SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
     return list(SQL_FUNCTIONS)
+
+
+def install_epoch_functions(spark: SparkSession, database: str = "default") -> list[str]:
+    """Store the three epoch conversions in the catalog, for every session that uses it.
+
+    Installing them again replaces them.  They last as long as the catalog does: with a
+    persistent metastore they outlive the application.
+    """
+    for name, definition in SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE FUNCTION `{database}`.{name}{definition}")
+    return [f"{database}.{name}" for name in SQL_FUNCTIONS]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import epoch
 from eventide.operators.events import distinct_events
-from eventide.plans import attribution, audits, behaviour, graphs, models, reports, sketches
+from eventide.plans import attribution, audits, behaviour, erasure, graphs, models, reports, sketches
 from eventide.operators.flatten import flatten_events as flatten
 from eventide.plans.pipeline import (DayPaths, backfill_day_range as backfill,
                                      daily_run as run_day, extract_day, resolve_extract_days)
@@ -22,9 +22,10 @@ from eventide.session import new_work_dir, spread
 from eventide.sources.staging import load_staging
 from eventide.sources.tables import (DEFAULT_ROWS_PER_FILE, append_fact as append_rows,
                                      compact_fact, create_event_tables as declare,
+                                     create_event_times_view,
                                      fact_file_profile,
                                      read_fact, read_staging_table, write_day_partitioned)
-from eventide.spec import DEFAULT_SPEC, SCALAR_EXPORT_COLUMNS
+from eventide.spec import DEFAULT_SPEC, FACT_SCHEMA, SCALAR_EXPORT_COLUMNS, STAGING_SCHEMA
 
 # Days used by the day-specific jobs when run over the bundled tables.
 EXTRACT_DAY = "20250305"
@@ -141,6 +142,13 @@ def sql_epoch_functions(spark, tables_dir):
     return spark.sql(EPOCH_FUNCTIONS_QUERY)
 
 
+def lasting_sql_functions(spark, tables_dir):
+    """Install the epoch functions and a view of event times; return the view as another session reads it."""
+    epoch.install_epoch_functions(spark)
+    view = create_event_times_view(spark, f"{tables_dir.rstrip('/')}/staged_events.parquet", PROPERTY_ZONE)
+    return spark.newSession().table(view)
+
+
 # ------------------------------------------------------------------ tables and loads
 
 def create_event_tables(spark, tables_dir):
@@ -218,6 +226,23 @@ def backfill_day_range(spark, tables_dir, first: str = BACKFILL_FIRST,
     return read_fact(spark, paths.fact_path)
 
 
+def erase_denied_people(spark, tables_dir):
+    """Erase everyone who denied consent from copies of the facts, staging and landed events;
+    return the facts that remain."""
+    work = new_work_dir(spark, "erasure")
+    raw = table(spark, tables_dir, "raw_events")
+    tables = {"landed": (raw.schema, "land_day"), "staging": (STAGING_SCHEMA, "event_date"), "fact": (FACT_SCHEMA, "event_date")}
+    raw.hint("rebalance", "land_day").write.partitionBy("land_day").parquet(f"{work}/landed")
+    table(spark, tables_dir, "staged_events").hint("rebalance", "event_date").write.partitionBy("event_date").parquet(
+        f"{work}/staging")
+    _published_fact(spark, tables_dir, work)
+    # The ids are read before the landed events that name them are erased.
+    people = [stored_ids.checkpoint() for stored_ids in erasure.denied_people(raw)]
+    for name, (schema, day) in tables.items():
+        erasure.erase_people(spark, f"{work}/{name}", schema, day, *people)
+    return read_fact(spark, f"{work}/fact")
+
+
 # ------------------------------------------------------------------ reports
 
 def _events(spark, tables_dir) -> DataFrame:
