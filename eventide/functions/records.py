@@ -3,7 +3,9 @@
 Staging keeps the 14 nested records as JSON text; landed export files keep
 them as structs.  The same reading rules apply to both:
 
-* A record that is SQL NULL, unparsable JSON or JSON ``null`` is missing.
+* A record that is SQL NULL, unparsable JSON or JSON ``null`` is missing.  Text
+  counts as JSON only as a whole: ``{"a": 1} more`` is unparsable.  Of a name
+  that an object repeats, the last value counts.
 * A field is read by its exact, case-sensitive name.  A missing field or a
   non-scalar value (an object or an array) reads as NULL; numbers and
   booleans read as their text.
@@ -13,7 +15,7 @@ them as structs.  The same reading rules apply to both:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,13 +24,40 @@ from eventide.functions._cols import as_col, null_of
 
 # ---------------------------------------------------------------- JSON text
 
+def parse_marked(text) -> Column:
+    """JSON text parsed together with a mark behind it, for :func:`marked_record`.
+
+    The parser stops at the end of the first value and ignores the rest.  So the text
+    becomes the first element of an array and a hash of the text the second; both are
+    read back only if the text is exactly one value.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:  # by default the parser rejects repeated names
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = as_col(text)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def marked_record(parsed, text) -> Column:
+    """The value that :func:`parse_marked` read from ``text``; NULL if the text isn't one JSON value."""
+    parsed = as_col(parsed)
+    whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(as_col(text))
+    return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
 def parse_record(text) -> Column:
-    """JSON text to a variant; NULL for SQL NULL, unparsable text or JSON null.
+    """JSON text to a variant; NULL for SQL NULL and unparsable text."""
+    return F.element_at(F.transform(F.array(parse_marked(text)), lambda p: marked_record(p, text)), 1)
+
+
+def computed_here(c) -> Column:
+    """``c``, computed once in the projection that holds it.
 
-    Parse once in one ``select`` and read fields in the next, so that each
-    document is parsed a single time.
+    The optimizer copies plain expressions into filters and later projections that use
+    them.  It leaves an expression alone that depends on a row's number, as this one
+    formally does.
     """
-    return F.try_parse_json(as_col(text))
+    return F.when(F.monotonically_increasing_id() >= 0, as_col(c))
 
 
 def drop_json_null(v) -> Column:

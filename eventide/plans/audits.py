@@ -260,7 +260,7 @@ def staging_json_quarantine(staged: DataFrame, quarantine_path: str | None = Non
     """One row per staged row and record column holding text that is not valid JSON."""
     bad = F.filter(F.array(*[F.struct(F.lit(r).alias("bad_column"), F.col(r).alias("bad_text"))
                              for r in records]),
-                   lambda x: x["bad_text"].isNotNull() & F.try_parse_json(x["bad_text"]).isNull())
+                   lambda x: x["bad_text"].isNotNull() & parse_record(x["bad_text"]).isNull())
     out = staged.select(*JSON_QUARANTINE_IDS, F.explode(bad).alias("b")).select(
         *JSON_QUARANTINE_IDS, "b.bad_column", "b.bad_text")
     if quarantine_path is not None:

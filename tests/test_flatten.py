@@ -10,6 +10,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.functions.records import parse_record
 from eventide.operators.flatten import flatten_events, flatten_events_by_explode
 from eventide.sources.staging import conform_staging_schema
 from eventide.spec import DEFAULT_SPEC, FACT_COLUMNS, STAGING_SCHEMA
@@ -209,3 +210,18 @@ def test_plan_has_one_exchange_and_no_python(spark, sf001):
     plan = flatten_events(st)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_text_counts_as_json_only_as_a_whole(spark):
+    cases = {'{"a":1} junk': None, '{"a":1}}': None, '{"a":1}]': None, '1,2': None, "": None, None: None, '{"a":': None,
+             ' {"a":1,"a":2} ': '{"a":2}', "[1]": "[1]", "null": "null", '"x"': "x", '{"a":[1,{"b":null}]}': '{"a":[1,{"b":null}]}'}
+    found = spark.createDataFrame([(t,) for t in cases], "t string").select(
+        "t", F.coalesce(parse_record("t").cast("string"), F.when(F.is_variant_null(parse_record("t")), "null"))).collect()
+    assert dict(map(tuple, found)) == cases
+
+
+def test_staged_records_are_parsed_once(spark, sf0001):
+    flat = flatten_events(spark.read.parquet(f"{sf0001}/staged_events.parquet"))
+    plan = flat._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum(line.count("parseJson") for line in plan) == 4
+    assert not any("parseJson" in line for line in plan if "Filter" in line)
