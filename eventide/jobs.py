@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from eventide.functions import epoch
 from eventide.operators.events import distinct_events
-from eventide.plans import attribution, audits, behaviour, erasure, graphs, models, reports, sketches
+from eventide.plans import attribution, audits, behaviour, dashboards, erasure, graphs, journeys, models, reports, sketches
 from eventide.operators.flatten import flatten_events as flatten
 from eventide.plans.pipeline import (DayPaths, backfill_day_range as backfill,
                                      daily_run as run_day, extract_day, resolve_extract_days)
 from eventide.session import new_work_dir, spread
+from eventide.sources import lookup
 from eventide.sources.staging import load_staging
 from eventide.sources.tables import (DEFAULT_ROWS_PER_FILE, append_fact as append_rows,
                                      compact_fact, create_event_tables as declare,
@@ -369,6 +370,33 @@ def sessionize_by_inactivity(spark, tables_dir):
     return reports.sessionize_by_inactivity(_events(spark, tables_dir))
 
 
+def peak_concurrent_sessions(spark, tables_dir):
+    """The most sessions open at once on each day, and when."""
+    return journeys.peak_concurrent_sessions(reports.session_summary(_events(spark, tables_dir)))
+
+
+def conversion_attribution(spark, tables_dir):
+    """Credit for sign-ups and purchases, shared among the client's earlier traffic sources."""
+    return journeys.conversion_attribution(_events(spark, tables_dir))
+
+
+def article_paths(spark, tables_dir):
+    """Articles that are read one after another within a session."""
+    return journeys.article_paths(_events(spark, tables_dir))
+
+
+def dashboard_cube(spark, tables_dir):
+    """Audience figures of the published facts at every level of day, platform, device and country."""
+    return dashboards.dashboard_cube(table(spark, tables_dir, "fact_history"))
+
+
+def client_history_lookup(spark, tables_dir, client: str | None = None):
+    """All published facts of one client, by default the latest buyer, read from the copy for lookups."""
+    facts, path = table(spark, tables_dir, "fact_history"), f"{new_work_dir(spark, 'lookup')}/fact"
+    lookup.add_days_for_lookup(facts, path)
+    return lookup.client_history(spark, path, client or lookup.latest_buyer(facts))
+
+
 # ------------------------------------------------------------------ audits
 
 def landing_file_manifest(spark, tables_dir):

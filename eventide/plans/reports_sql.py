@@ -560,3 +560,81 @@ SELECT strftime(session_start + INTERVAL 8 HOUR, '%Y%m%d') AS session_day, sourc
   count(*) FILTER (WHERE attribution = 'carried') AS carried_sessions
 FROM a GROUP BY ALL
 """
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+WITH {_EVENTS}, {_SESSIONS},
+local AS (SELECT min(event_timestamp) + 28800000000 AS a, max(event_timestamp) + 28800000000 AS b
+          FROM s GROUP BY user_pseudo_id, sid),
+daily AS (SELECT day, greatest(a, day * 86400000000) AS a, least(b, day * 86400000000 + 86399999999) AS b
+          FROM (SELECT a, b, unnest(range(a // 86400000000, b // 86400000000 + 1)) AS day FROM local)),
+at_start AS (SELECT x.day, x.a, count(*) AS open FROM (SELECT DISTINCT day, a FROM daily) x
+             JOIN daily y ON x.day = y.day AND y.a <= x.a AND x.a <= y.b GROUP BY ALL),
+peak AS (SELECT day, a, open FROM at_start
+         QUALIFY row_number() OVER (PARTITION BY day ORDER BY open DESC, a) = 1)
+SELECT strftime(make_timestamp(day * 86400000000), '%Y%m%d') AS day,
+  (SELECT count(*) FROM daily WHERE daily.day = peak.day) AS sessions, open AS peak_sessions,
+  make_timestamp(a - 28800000000) AS peak_time
+FROM peak
+"""
+
+CONVERSION_ATTRIBUTION_SQL = f"""
+WITH {_EVENTS}, {_SESSIONS},
+own AS (SELECT user_pseudo_id, sid, {_CS}.manual_source AS source, {_CS}.manual_medium AS medium
+        FROM s WHERE {_CS}.manual_source IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY user_pseudo_id, sid
+                                   ORDER BY event_timestamp, source, medium NULLS FIRST) = 1),
+click AS (SELECT user_pseudo_id, sid, {_LC}.source AS source, {_LC}.medium AS medium
+          FROM s WHERE {_LC}.source IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY user_pseudo_id, sid
+                                     ORDER BY event_timestamp, source, medium NULLS FIRST) = 1),
+touch AS (
+  SELECT * FROM (
+    SELECT user_pseudo_id, sid, start_us,
+      CASE WHEN own.source IS NOT NULL THEN own.source ELSE click.source END AS source,
+      CASE WHEN own.source IS NOT NULL THEN own.medium ELSE click.medium END AS medium
+    FROM (SELECT user_pseudo_id, sid, min(event_timestamp) AS start_us FROM s GROUP BY ALL)
+    LEFT JOIN own USING (user_pseudo_id, sid) LEFT JOIN click USING (user_pseudo_id, sid))
+  WHERE source <> '(direct)'),
+conv AS (SELECT row_number() OVER () AS id, event_name, user_pseudo_id, event_timestamp,
+           coalesce(event_value_in_usd, 0) AS value
+         FROM ev WHERE event_name IN ('sign_up', 'purchase') AND user_pseudo_id IS NOT NULL),
+path AS (
+  SELECT id, event_name, value, coalesce(source, '(direct)') AS source,
+    CASE WHEN source IS NULL THEN '(none)' ELSE medium END AS medium, count(*) OVER p AS n,
+    row_number() OVER (PARTITION BY id ORDER BY start_us, sid) AS k
+  FROM conv LEFT JOIN touch ON touch.user_pseudo_id = conv.user_pseudo_id AND start_us <= event_timestamp
+  WINDOW p AS (PARTITION BY id))
+SELECT event_name, source, medium, count(*) FILTER (WHERE k = 1) AS first_touch,
+  count(*) FILTER (WHERE k = n) AS last_touch, sum(1.0::DOUBLE / n) AS linear, sum(value / n) AS revenue_usd
+FROM path GROUP BY ALL
+"""
+
+ARTICLE_PATHS_SQL = f"""
+WITH {_EVENTS}, {_SESSIONS},
+views AS (SELECT user_pseudo_id, sid, event_timestamp AS t, {_p('post_id_custom')} AS article
+          FROM s WHERE event_name = 'page_view'),
+changed AS (SELECT * FROM views WHERE article <> ''
+            QUALIFY lag(article) OVER (PARTITION BY user_pseudo_id, sid ORDER BY t, article) IS DISTINCT FROM article),
+path AS (SELECT user_pseudo_id, sid, lag(article, 2) OVER w AS first, lag(article) OVER w AS second, article AS third
+         FROM changed WINDOW w AS (PARTITION BY user_pseudo_id, sid ORDER BY t, article))
+SELECT first, second, third, count(*) AS times, count(DISTINCT (user_pseudo_id, sid)) AS sessions,
+  count(DISTINCT user_pseudo_id) AS clients
+FROM path WHERE first IS NOT NULL GROUP BY ALL
+"""
+
+DASHBOARD_CUBE_SQL = """
+SELECT grouping(event_date, platform, device_category, geo_country) AS level,
+  event_date, platform, device_category, geo_country, count(*) AS events,
+  count(*) FILTER (WHERE event_name = 'page_view') AS page_views, count(DISTINCT user_pseudo_id) AS clients,
+  count(DISTINCT (user_pseudo_id, ga_session_id))
+    FILTER (WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL) AS sessions,
+  coalesce(sum(engagement_time_msec), 0) AS engagement_msec
+FROM (SELECT DISTINCT * FROM fact_history)
+GROUP BY CUBE (event_date, platform, device_category, geo_country)
+"""
+
+CLIENT_HISTORY_LOOKUP_SQL = """
+SELECT * FROM fact_history WHERE user_pseudo_id = (
+  SELECT user_pseudo_id FROM fact_history WHERE event_name = 'purchase' AND user_pseudo_id IS NOT NULL
+  ORDER BY event_time DESC, user_pseudo_id LIMIT 1)
+"""
