@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -180,9 +180,9 @@ class DedupTables:
 
     @property
     def events_schema(self) -> T.StructType:
-        """Export columns as landed, plus the batch that emitted each event."""
+        """Export columns as landed, the batch that wrote the row and whether it corrects an event."""
         return T.StructType([f for f in self.schema.fields if f.name in EXPORT_COLUMNS]
-                            + [T.StructField("batch_id", T.LongType())])
+                            + [T.StructField("corrects", T.BooleanType()), T.StructField("batch_id", T.LongType())])
 
 
 COUNTS_SCHEMA = T.StructType([
@@ -192,7 +192,14 @@ COUNTS_SCHEMA = T.StructType([
 
 
 def read_emitted(spark: SparkSession, tables: DedupTables) -> DataFrame:
-    return spark.read.schema(tables.events_schema).parquet(tables.events_path)
+    """Each event as it was first emitted."""
+    return spark.read.schema(tables.events_schema).parquet(tables.events_path).where("NOT corrects")
+
+
+def same_event(a: str, b: str) -> Column:
+    """Whether two aliased tables' rows agree in every column but the batch position."""
+    return F.struct(*[F.col(f"{a}.{c}") for c in EVENT_IDENTITY_COLUMNS]).eqNullSafe(
+        F.struct(*[F.col(f"{b}.{c}") for c in EVENT_IDENTITY_COLUMNS]))
 
 
 def read_event_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -208,13 +215,15 @@ def _dedup_batch(spark: SparkSession, tables: DedupTables):
         dates = [r[0] for r in candidates.select("event_date").distinct().collect()]
         if not dates:
             return
-        new = candidates
+        new = candidates.withColumn("corrects", F.lit(False))
         if _exists(spark, tables.events_path):
             seen = (read_emitted(spark, tables)
-                    .filter(F.col("event_date").isin(dates) & (F.col("batch_id") != batch_id))
-                    .select(F.struct(*EVENT_IDENTITY_COLUMNS).alias("ident")))
-            new = candidates.join(seen, F.struct(*EVENT_IDENTITY_COLUMNS).eqNullSafe(seen["ident"]),
-                                  "left_anti")
+                    .filter(F.col("event_date").isin(dates) & (F.col("batch_id") != batch_id)))
+            known = F.col("seen.batch_id").isNotNull()
+            position, earlier = F.col("new.batch_event_index"), F.col("seen.batch_event_index")
+            lower = position.isNotNull() & (earlier.isNull() | (position < earlier))
+            new = candidates.alias("new").join(seen.alias("seen"), same_event("new", "seen"), "left").where(
+                ~known | lower).select("new.*", known.alias("corrects"))
         (new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id")
          .parquet(tables.events_path))
@@ -263,8 +272,8 @@ def start_event_dedup(spark: SparkSession, landing_root: str, schema: T.StructTy
     """Emit each landed event once; optionally maintain daily counts and session summaries.
 
     Two rows are the same event when they agree on every export column but
-    ``batch_event_index``; the emitted copy keeps the least index of its
-    batch.  Each batch's new events go to partition ``batch_id`` of their
+    ``batch_event_index``.  A later copy with a lower index is written as a correction,
+    which :func:`read_dedup_events` applies; nothing written is changed.  Each batch's new events go to partition ``batch_id`` of their
     day, so a replayed batch replaces its own output and earlier events are
     found by reading only the days the batch touches.
     """
@@ -274,5 +283,9 @@ def start_event_dedup(spark: SparkSession, landing_root: str, schema: T.StructTy
 
 
 def read_dedup_events(spark: SparkSession, tables: DedupTables) -> DataFrame:
-    """The deduplicated events with their 30 export columns."""
-    return read_emitted(spark, tables).select(*EXPORT_COLUMNS)
+    """The deduplicated events with their 30 export columns and the least batch position of their copies."""
+    written = spark.read.schema(tables.events_schema).parquet(tables.events_path)
+    lower = written.where("corrects").groupBy(*EVENT_IDENTITY_COLUMNS).agg(F.min("batch_event_index").alias("lowest"))
+    position = F.least("event.batch_event_index", "lower.lowest").alias("batch_event_index")
+    return read_emitted(spark, tables).alias("event").join(lower.alias("lower"), same_event("event", "lower"), "left").select(
+        *[position if c == "batch_event_index" else F.col(f"event.{c}") for c in EXPORT_COLUMNS])

@@ -204,7 +204,8 @@ def test_compaction_keeps_rows_and_bounds_file_sizes(spark, sf001, scratch):
     # Two appends from 16 tasks each, so every day starts as many small files and holds
     # repeated rows.
     for _ in range(2):
-        append_fact(spark.read.parquet(f"{sf001}/fact_history.parquet").repartition(16), fact)
+        (spark.read.parquet(f"{sf001}/fact_history.parquet").repartition(16).write.mode("append")
+         .partitionBy("event_date").parquet(fact))
     compact_fact(spark, fact, out, rows_per_file=25)
     assert _same(read_fact(spark, fact), read_fact(spark, out))
     before = {r["event_date"]: r for r in fact_file_profile(spark, fact).collect()}

@@ -67,6 +67,7 @@ def test_dedup_counts_each_event_once_across_attempts(spark, scratch, landed_row
 
     _land(pick["20250301"], root, "20250301", 1)
     assert run() == 5
+    first = read_dedup_events(spark, tables).agg(F.max("batch_event_index")).first()[0]
     # The second attempt repeats the day and re-sends one event with another batch position.
     resent = pick["20250301"].limit(1).withColumn("batch_event_index", F.lit(999).cast("long"))
     _land(pick["20250301"].unionByName(resent), root, "20250301", 2)
@@ -75,3 +76,8 @@ def test_dedup_counts_each_event_once_across_attempts(spark, scratch, landed_row
     assert run() == 10
     counts = read_event_counts(spark, tables.counts_path).agg(F.sum("events")).first()[0]
     assert counts == 10
+    # A copy that arrives later with a lower position lowers that of the event.
+    _land(pick["20250301"].withColumn("batch_event_index", F.lit(-1).cast("long")), root, "20250301", 3)
+    assert first > -1 and run() == 10
+    found = read_dedup_events(spark, tables).where("event_date = '20250301'").select("batch_event_index").distinct()
+    assert [r[0] for r in found.collect()] == [-1]
