@@ -20,6 +20,7 @@ from eventide.plans.pipeline import (DayPaths, backfill_day_range as backfill,
                                      daily_run as run_day, extract_day, resolve_extract_days)
 from eventide.session import new_work_dir, spread
 from eventide.sources import lookup
+from eventide.sources.records import record_fields, write_record_store
 from eventide.sources.staging import load_staging
 from eventide.sources.tables import (DEFAULT_ROWS_PER_FILE, append_fact as append_rows,
                                      compact_fact, create_event_tables as declare,
@@ -169,6 +170,12 @@ def staging_load_job(spark, tables_dir):
     return read_staging_table(spark, path)
 
 
+def typed_record_store(spark, tables_dir):
+    """Store staged records parsed, and list every field path and type in them."""
+    path = new_work_dir(spark, "records")
+    return record_fields(write_record_store(table(spark, tables_dir, "staged_events"), path))
+
+
 def _published_fact(spark, tables_dir, work: str) -> str:
     """Copy the published fact rows into a writable fact table under ``work``."""
     fact_path = f"{work}/fact"
