@@ -15,27 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import broadcast_small, stored
-from eventide.llm.words import bound
 
 FIELD = "*"
 
 
-def groupings(leading: int, least_agreement: float) -> tuple[Column, Column]:
-    """Two arrays of groups for a line of ``size`` ``words`` in a ``leaf``.
+def groupings(leading: int, least_agreement: float) -> Column:
+    """Groups for a line with ``size`` ``tokens`` in a ``leaf``: those equal in a half or in a part.
 
-    The first has a group for each place, of the lines that are equal in all
-    others.  The second has the leaf and parts of it: places are dealt into one
-    set more than may differ, so that lines of a template are equal in some set.
+    The places are dealt into one part more than may differ, so lines of a template are
+    equal in some part, and lines that differ in one place are equal in a half.
     """
     last, free = F.col("size") - 1, F.floor(F.col("size") * (1 - least_agreement) + 1e-9).cast("int")
-    mixed = lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
-    hashes = F.transform("words", lambda w, i: F.xxhash64(w, i))
-    but_one = bound(hashes, lambda h: bound(mixed(h), lambda whole: F.transform(
-        F.sequence(F.lit(leading), last), lambda i: F.xxhash64("leaf", i, whole.bitwiseXOR(F.get(h, i))))))
-    sets = bound(hashes, lambda h: F.transform(
-        F.sequence(F.lit(0), F.least(free, last - leading)), lambda k: F.xxhash64("leaf", F.lit("set"), k, mixed(
-            F.transform(F.sequence(k + leading, last, free + 1), lambda i: F.get(h, i))))))
-    return but_one, F.concat(F.array("leaf"), sets)
+    middle = F.floor((F.col("size") + leading) / 2).cast("int")
+    halves = [F.xxhash64("leaf", F.lit("first half"), F.slice("tokens", leading + 1, middle - leading)),
+              F.xxhash64("leaf", F.lit("last half"), F.slice("tokens", middle + 1, F.col("size") - middle))]
+    parts = F.transform(F.sequence(F.lit(0), F.least(free, last - leading)), lambda k: F.xxhash64(
+        "leaf", k, F.transform(F.sequence(k + leading, last, free + 1), lambda i: F.get("tokens", i))))
+    return F.concat(F.array(*halves), parts)
 
 
 def leaf_templates(lines: DataFrame, leading: int, min_constant: int, least_agreement: float) -> DataFrame:
@@ -51,29 +47,27 @@ def leaf_templates(lines: DataFrame, leading: int, min_constant: int, least_agre
     crowded = stored(lines.groupBy("leaf").agg(
         F.min("id").alias("a"), F.max("id").alias("b"), F.min("text_id").alias("c"), F.max("text_id").alias("d"))
         .where("a != b and c != d").select("leaf"), "crowded-leaves")
+    # A token is a hash of word and place; its last bit tells words from variable fields.
+    token = lambda w, i: F.shiftleft(F.hash(w, i), 1).bitwiseOR((w != FIELD).cast("int"))
     near = stored(lines.select("leaf", "id", "line").join(broadcast_small(crowded), "leaf")
                   .groupBy("leaf", "id").agg(F.first("line").alias("line"))
-                  .withColumn("words", F.split("line", " ")).withColumn("size", F.size("words"))
-                  .where(F.col("size") > leading), "crowded-lines")
-    but_one, parts = groupings(leading, least_agreement)
-
-    def shared(groups: Column, purpose: str) -> DataFrame:
-        """(``id``, ``group``, ``lines``) for the groups of more than one line; one of those with the same lines."""
-        found = stored(near.select("id", F.explode(groups).alias("group")), purpose)
-        several = found.groupBy("group").agg(F.count("*").alias("lines"), F.bit_xor("id").alias("ids")).where("lines > 1")
-        return found.join(several.groupBy("ids", "lines").agg(F.min("group").alias("group")).drop("ids"), "group")
-
-    fixed = F.size(F.array_remove("words", FIELD)) > min_constant
-    alike = shared(F.when(fixed & (F.col("size") - 1 >= F.col("size") * least_agreement), but_one), "lines-but-one")
-    words = (stored(shared(parts, "line-parts"), "shared-parts").join(near.select("id", "words", "size"), "id")
-             .select("group", "id", "lines", "size", F.posexplode("words").alias("pos", "word"))
-             .withColumn("field", F.col("word") == FIELD).withColumn("word", F.xxhash64("word")))
-    constant = (words.groupBy("group", "pos", "word").agg(F.count("*").alias("having"), F.first("lines").alias("most"))
-                .where("having > 1 and having * 2 > most").select("group", "pos", "word"))
-    agreeing = (words.join(constant, ["group", "pos", "word"]).groupBy("group", "id", "size")
-                .agg(F.count("*").alias("equal"), F.count_if(~F.col("field")).alias("fixed"))
-                .where((F.col("equal") >= F.col("size") * least_agreement) & (F.col("fixed") >= min_constant)))
-    members = stored(alike.select("id", "group").unionByName(agreeing.select("id", "group")), "template-members")
+                  .select("leaf", "id", F.transform(F.split("line", " "), token).alias("tokens"))
+                  .withColumn("size", F.size("tokens")).where(F.col("size") > leading), "crowded-lines")
+    found = stored(near.select("id", F.explode(groupings(leading, least_agreement)).alias("group")), "line-groups")
+    # Of groups with the same lines, one is enough.
+    several = found.groupBy("group").agg(F.count("*").alias("lines"), F.bit_xor("id").alias("ids")).where("lines > 1")
+    shared = stored(found.join(several.groupBy("ids", "lines").agg(F.min("group").alias("group")).drop("ids"), "group"),
+                    "shared-groups")
+    constant = (shared.join(near.select("id", "tokens", "size"), "id").select("group", "lines", "size", F.explode("tokens").alias("token"))
+                .groupBy("group", "token").agg(F.count("*").alias("having"), F.first("lines").alias("most"), F.first("size").alias("size"))
+                .where("having * 2 > most").groupBy("group").agg(F.collect_list("token").alias("constant"), F.first("size").alias("size"))
+                # With fewer constant tokens, no line can agree in enough places.
+                .where(F.size("constant") >= F.col("size") * least_agreement).select("group", "constant"))
+    equal = F.array_intersect("tokens", "constant")
+    agreeing = (shared.join(stored(constant, "constant-tokens"), "group").join(near.select("id", "tokens", "size"), "id")
+                .where((F.size(equal) >= F.col("size") * least_agreement)
+                       & (F.size(F.filter(equal, lambda x: x.bitwiseAND(F.lit(1)) == 1)) >= min_constant)))
+    members = stored(agreeing.select("id", "group"), "template-members")
     return (members.join(members.groupBy("group").agg(F.count("*").alias("lines")), "group")
             .groupBy("id").agg(F.max(F.struct("lines", "group")).alias("best")).select("id", F.col("best.group").alias("template")))
 
@@ -122,9 +116,9 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, min_words: int = 6
     dropped = stored(named.join(broadcast_small(recurring), "template").where("text_id != keeper")
                      .select("text_id", F.explode("places").alias("place")).groupBy("text_id")
                      .agg(F.collect_set("place").alias("_places")), "dropped-lines")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_places", i)), "\n")
-    return (docs.withColumn("_text_id", this)
-            .join(broadcast_small(dropped.withColumnRenamed("text_id", "_text_id")), "_text_id", "left")
-            .select(*(F.when(F.col("_places").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text
-                      else F.col(c) for c in docs.columns),
-                    F.coalesce(F.size("_places"), F.lit(0)).alias("dropped_lines")))
+    # The caller's columns travel in one struct, so that no name can clash.
+    whole = docs.select(this.alias("text_id"), F.struct(*docs.columns).alias("row")).join(broadcast_small(dropped), "text_id", "left")
+    kept = F.array_join(F.filter(F.split(F.col("row")[text], "\n"), lambda _, i: ~F.array_contains("_places", i)), "\n")
+    return whole.select(*(F.when(F.col("_places").isNull(), F.col("row")[c]).otherwise(kept).alias(c) if c == text
+                          else F.col("row")[c].alias(c) for c in docs.columns),
+                        F.coalesce(F.size("_places"), F.lit(0)).alias("dropped_lines"))

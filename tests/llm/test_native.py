@@ -165,3 +165,13 @@ def test_licences_on_a_line_and_wrapped_are_found_together(spark):
     assert {r.doc_id: r.licences for r in found} == {
         1: ["BSD-2-Clause", "MIT"], 2: ["ISC", "MPL-2.0"], 3: ["LGPL-2.1-or-later"]}
     assert {x for _, ids in licences.RULES for x in ids} == set(licences.SENTENCES)
+
+
+def test_recurring_lines_keep_columns_of_any_name(spark):
+    names = ["doc_id", "text", "text_id", "_text_id", "_places", "row", "keeper"]
+    line = "This notice stands below each of the pages here"
+    docs = spark.createDataFrame([(i, f"Own text {'abcd'[i]} of one page only\n{line}", *"vwxyz") for i in range(4)], names)
+    kept = {r["doc_id"]: r for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert docs.columns + ["dropped_lines"] == list(kept[0].asDict())
+    assert all(tuple(r)[2:7] == tuple("vwxyz") for r in kept.values())
+    assert [kept[i]["dropped_lines"] for i in range(4)] == [0, 1, 1, 1]
