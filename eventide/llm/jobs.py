@@ -42,9 +42,8 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def learning_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts of the four fifths of documents that models may learn from."""
-    learn = labels.where(~held_out(5, 0)).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(learn, "doc_id").select("text", "toxic")
+    """A sample of labelled texts from the four fifths of documents that models may learn from."""
+    return toxicity.sample_labelled(docs, labels.where(~held_out(5, 0)))
 
 
 def held_out(parts: int, part: int) -> F.Column:

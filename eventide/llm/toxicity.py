@@ -22,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -31,7 +31,6 @@ SPAN = 6  # a triple's letters lie within so many characters
 DECAY = 0.6  # weight of each skipped character
 SOME_WORDS = 5000  # words whose triples are held at once
 STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
-CODES = np.array([3 + c - 97 if 97 <= c < 123 else 29 + c % 35 for c in range(0x3000)], np.int32)
 CACHED_WORDS = 200_000
 # Runs of single letters with blanks between them count as one word too.
 _SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\w)")
@@ -57,7 +56,8 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     plain = [_NOT_LETTERS.sub("", w).lower() for w in words]
     text = "".join(["\x01" + w + "\x02" + "\x00" * SPAN for w in plain])
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    codes = np.where(points < 3, points.astype(np.int32), CODES[np.minimum(points, len(CODES) - 1)])
+    latin = (points >= 97) & (points < 123)
+    codes = np.where(points < 3, points, np.where(latin, points - 94, 29 + points % 35)).astype(np.int32)
     owner = np.repeat(np.arange(len(plain)), [len(w) + 2 + SPAN for w in plain])
     owners, found, weights = [], [], []
     for a, b, weight in STEPS:
@@ -128,20 +128,31 @@ def fit_machine(toxic: list[str], clean: list[str], landmarks: list[str], cost:
     return weights
 
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``per_class`` labelled documents of each kind.
+
+    The documents are chosen by a hash of their ids before any text is read.
+    """
+    def some(label: int) -> DataFrame:
+        return labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+    return docs.select("doc_id", "text").join(F.broadcast(some(0).unionByName(some(1))), "doc_id").select("text", "toxic")
+
+
 def fit(labelled: DataFrame, texts_per_class: int = 1500, longest_text: int = 6000,
         landmarks: int = 400, rounds: int = 4, cost: float = 2000.0) -> ToxicityModel:
     """Fits the model on a bounded sample of ``labelled`` (text, toxic).
 
     The sample holds at most ``texts_per_class`` texts of each label, none longer
     than ``longest_text`` characters, chosen by a hash of the text.  Rows with a
-    null text or label are left out.  Both labels must occur.
+    null text or label are left out.  Unless both labels occur, nothing is known
+    to be toxic, and the model scores every text near 0.
     """
-    usable = labelled.where("toxic in (0, 1) and length(text) between 1 and %d" % longest_text)
-    clean, toxic = ([words_of(x) for x in unlike(
-        r.text for r in usable.where(F.col("toxic") == label).select("text").distinct()
-        .orderBy(F.xxhash64("text"), "text").limit(texts_per_class).collect())] for label in (0, 1))
+    usable = labelled.where("toxic in (0, 1) and length(text) between 1 and %d" % longest_text).select("text", "toxic").distinct()
+    chosen = usable.withColumn("place", F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")))
+    sample = chosen.where(F.col("place") <= texts_per_class).orderBy("toxic", "place").collect()
+    clean, toxic = ([words_of(x) for x in unlike(r["text"] for r in sample if r["toxic"] == label)] for label in (0, 1))
     if not clean or not toxic:
-        raise ValueError("labelled texts of both kinds are needed")
+        return ToxicityModel(np.zeros(LETTERS ** 3, np.float32), 1.0, 10.0)
     seen = [Counter(w for words in texts for w in words) for texts in (clean, toxic)]
     vocabulary = list(seen[0].keys() | seen[1].keys())
     # To begin with, a word tells as much as its share of toxic texts exceeds that of clean ones.

@@ -35,3 +35,18 @@ def test_scores_find_plain_and_disguised_insults(spark):
     assert sum(found[i] >= 0.5 for i in range(60, 260)) <= 4
     assert found[900] == found[901] < 0.1 and found[902] >= 0.5
     assert toxicity.score_texts(docs.limit(0), model).count() == 0
+
+
+def test_letters_of_all_scripts_tell_words_apart():
+    weights = toxicity.np.random.default_rng(1).normal(size=toxicity.LETTERS ** 3)
+    words = ["你好吗", "谢谢你", "감사해", "мир"]
+    assert len({round(x, 6) for x in toxicity.score_words(words, weights)}) == len(words)
+
+
+def test_without_both_labels_nothing_is_toxic(spark):
+    docs = spark.createDataFrame([(1, "ba ko"), (2, None)], "doc_id long, text string")
+    for rows in ([], [(1, 0)], [(1, 1)]):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        model = toxicity.fit(toxicity.sample_labelled(docs, labels))
+        assert all(r["toxicity"] < 0.1 for r in toxicity.score_texts(docs, model).collect())
+        assert toxicity.fit(toxicity.sample_labelled(docs.limit(0), labels)).shift == 10.0
