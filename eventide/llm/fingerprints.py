@@ -113,12 +113,13 @@ def compare_edited(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     cut = F.floor(size / 3).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - cut)"), F.expr("substring(next_text, 1, cut)"))
     paired = (with_next(docs, key, text).withColumn("cut", cut)
-              .select("group", "place", "guest", key, "text", F.when(~F.col("guest"), edited).alias("edited")))
-    versions = paired.select("group", "place", "guest", F.explode(F.array(
+              .select("group", "place", "guest", F.col(key).alias("key"), "text", F.when(~F.col("guest"), edited).alias("edited")))
+    # Both uses of the paired texts read the same columns, the key included, so Spark shuffles them once.
+    versions = paired.select("group", "place", "guest", "key", F.explode(F.array(
         F.struct(F.lit(0).alias("version"), F.col("text").alias("text")),
         F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("v"))
-    versions = versions.select("group", "place", "guest", "v.*").where("version = 0 or not guest")
-    prints = (fingerprint_texts(versions, ["group", "place", "version"]).groupBy("group", "place")
+    versions = versions.select("group", "place", "guest", "key", "v.*").where("version = 0 or not guest")
+    prints = (fingerprint_texts(versions, ["group", "place", "key", "version"]).groupBy("group", "place")
               .agg(F.max(F.when(F.col("version") == 0, F.col("samples"))).alias("samples"),
                    F.max(F.when(F.col("version") == 1, F.col("samples"))).alias("edited_samples")))
     order = Window.partitionBy("group").orderBy("place")
@@ -126,6 +127,6 @@ def compare_edited(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     near = prints.select("group", "place", "samples", "edited_samples",
                          likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"),
                          likeness(F.col("samples"), F.col("next")).alias("near_next"))
-    return (paired.where("not guest").select("group", "place", key, F.length("text").cast("long").alias("n_chars"),
+    return (paired.where("not guest").select("group", "place", F.col("key").alias(key), F.length("text").cast("long").alias("n_chars"),
                                              F.sha2("edited", 256).alias("edited_sha256"))
             .join(near, ["group", "place"]).drop("group", "place"))
