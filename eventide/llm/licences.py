@@ -120,12 +120,18 @@ def marked(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(sentences, r":\s", "\n"), r"[^\p{L}\p{N}\n\f]+", " ")
 
 
+# The endorsement sentence names an organisation; the known one says "the copyright holder".
+ENDORSER = (r"(\bneither[ \n]+the[ \n]+names?[ \n]+of)[ \n]+(?:[^ \n\f]+[ \n]+){1,20}?"
+            r"(nor[ \n]+the[ \n]+names[ \n]+of[ \n]+its\b)")
+
+
 def known_sentences(text: Column, known: dict[str, str]) -> Column:
     """Identifiers of the ``known`` sentences (by their ``marked`` text) in ``text``, in order."""
     gap = lambda found: r"[ \n\f]+" if "\f" in found[0] else r"[ \n]+"
     longest = sorted((k.strip() for k in known if k.strip()), key=len, reverse=True)
     any_known = "|".join(re.sub(r"[ \n\f]+", gap, k) for k in longest)
-    found = F.regexp_extract_all(marked(text), F.lit(rf"(?:^|[\n\f]) ?({any_known})(?= ?(?:[\n\f]|\z))"), F.lit(1))
+    plain = F.regexp_replace(marked(text), ENDORSER, "$1 the copyright holder $2")
+    found = F.regexp_extract_all(plain, F.lit(rf"(?:^|[\n\f]) ?({any_known})(?= ?(?:[\n\f]|\z))"), F.lit(1))
     names = F.create_map(*(F.lit(x) for k, name in known.items() for x in (" ".join(k.split()), name)))
     return F.transform(found, lambda s: F.element_at(names, F.regexp_replace(s, r"[ \n\f]+", " ")))
 

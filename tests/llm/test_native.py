@@ -175,3 +175,13 @@ def test_recurring_lines_keep_columns_of_any_name(spark):
     assert docs.columns + ["dropped_lines"] == list(kept[0].asDict())
     assert all(tuple(r)[2:7] == tuple("vwxyz") for r in kept.values())
     assert [kept[i]["dropped_lines"] for i in range(4)] == [0, 1, 1, 1]
+
+
+def test_bsd_licence_that_names_an_organisation(spark):
+    grant = licences.SENTENCES["bsd-grant"]
+    endorse = licences.SENTENCES["bsd-endorse"]
+    named = [endorse, endorse.replace("the copyright holder", "Example University, Berkeley"),
+             endorse.replace("the copyright holder", "the\nExample Project").replace("nor the", "nor\nthe")]
+    docs = spark.createDataFrame([(i, f"{grant}\n{x}") for i, x in enumerate([*named, ""])], "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.recognise_licences(docs).collect()}
+    assert found == {0: ["BSD-3-Clause"], 1: ["BSD-3-Clause"], 2: ["BSD-3-Clause"], 3: ["BSD-2-Clause"]}
