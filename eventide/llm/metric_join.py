@@ -2,26 +2,27 @@
 
 Jaccard distance is a metric, so a pivot's distances rule out pairs: two sets
 within ``e`` of each other differ by at most ``e`` in their distance to any
-pivot.  Equal sets fold into one.  Regions hold sets that share a band of
-min-hash values.  Each region picks a pivot and measures the distance of every
-member; members linked to it are done.  What is left is joined recursively with
-new pivots, and only with members inside the triangle window, until each region
-is one group or all its pairs are settled.  Every link rests on the exact sets.
+pivot.  Equal sets fold into one.  Each region picks a pivot and measures the
+distance of every member; members linked to it are done.  What is left is joined
+recursively with new pivots, and only with members inside the triangle window,
+until each region is one group or all its pairs are settled.  Every link rests on
+the exact sets.
+
+Pivots alone can't make the first regions: unrelated texts are all at a distance
+near 1 from any pivot, so every window would hold the whole table.  A region
+therefore holds the sets that share one of their rarest shingles.  With all
+shingles in one order, linked sets always share one among the first few of each,
+so no link is lost.  The order puts rare shingles first, which keeps passages that
+many texts share from making regions of them.
 
 Members of a large group of near copies may all be equally far from a pivot, and
 then no window parts them.  So each set also has a short sketch of parities: every
-element flips one bit, and two sketches differ in no more bits than their sets do
-in elements.  Pairs with sketches too far apart are never formed.
-
-Pivots alone can't make the first regions: unrelated texts are all at a distance
-near 1 from any pivot, so every window would hold the whole table.  There are
-enough bands for a pair at the bound to miss all regions with a probability of
-``MISS`` only.
+element flips one bit, and two sketches never differ in more bits than their sets
+do in elements.  Pairs with sketches too far apart are never formed.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -34,8 +35,8 @@ from pyspark.sql import functions as F
 from eventide.llm.tables import broadcast_small, stored
 from eventide.plans.graphs import connected_components
 
-MISS = 1e-8
 CACHED_WORDS = 200_000
+COUNTER_BITS = 18
 SKETCH_BITS = 512
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,37 +73,83 @@ def set_id(hashes: bytes) -> int:
     return xxhash.xxh3_64_intdigest(hashes) - 2 ** 63
 
 
-def describe_sets(docs: DataFrame, key: str, text: str, size: int, bands: int, rows: int) -> DataFrame:
-    """``key``, ``n_shingles``, ``id`` (equal for equal sets) and min-hash ``bands``."""
+def counter_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(2 ** COUNTER_BITS - 1)).astype(np.int64)
+
+
+def describe_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """``key``, ``n_shingles`` and ``id`` (equal for equal sets) of every text.
+
+    Further rows, without ``n_shingles``, tell for each ``counter`` how many
+    ``texts`` hold a shingle that it counts; each task adds up its own.
+    """
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(7)
-        factor = random.integers(0, 2 ** 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
         known = WordHashes()
+        texts = np.zeros(2 ** COUNTER_BITS, np.int64)
+        names = [key, "n_shingles", "id", "counter", "texts"]
+        keys = None
         for batch in batches:
-            sizes, ids, found = [], [], []
+            sizes, ids, keys = [], [], batch.column(0)
             for value in batch.column(1).to_pylist():
                 shingles = shingle_set(value, size, known)
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles.tobytes()))
-                least = np.full(bands * rows, np.uint64(2 ** 64 - 1))
-                for i in range(0, len(shingles), 512):
-                    values = shingles[i:i + 512, None] * factor
-                    values ^= values >> np.uint64(29)
-                    values *= ODD
-                    np.minimum(least, values.min(0), out=least)
-                band = np.zeros(bands, np.uint64)
-                for column in least.reshape(bands, rows).T:
-                    band = mixed(band * ODD + column)
-                found.append((band + np.arange(bands, dtype=np.uint64)).view(np.int64) if len(shingles) else [])
+                texts[counter_of(shingles)] += 1
+                if len(known) > CACHED_WORDS:
+                    known.clear()
+            none = pa.nulls(len(ids), pa.int64())
+            yield pa.RecordBatch.from_arrays([keys, pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), none, none], names=names)
+        if keys is not None:
+            used = np.flatnonzero(texts)
+            none = pa.nulls(len(used), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(used), keys.type), none, none, pa.array(used), pa.array(texts[used])], names=names)
+
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, id long, counter long, texts long")
+
+
+def counter_ranks(described: DataFrame) -> np.ndarray:
+    """Each counter's place when those of the fewest texts come first; of fixed size."""
+    totals = np.zeros(2 ** COUNTER_BITS, np.int64)
+    found = described.where("n_shingles is null").groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
+    totals[found["counter"].to_numpy()] = found["texts"].to_numpy()
+    ranks = np.empty(2 ** COUNTER_BITS, np.uint32)
+    ranks[np.argsort(totals, kind="stable")] = np.arange(2 ** COUNTER_BITS, dtype=np.uint32)
+    return ranks
+
+
+def rarest(shingles: np.ndarray, ranks: np.ndarray, least: Fraction) -> np.ndarray:
+    """As many of the rarest shingles as any set within the bound must share one of.
+
+    A linked set holds at least ``least`` of these shingles, so the first that
+    both hold can't come later.  The rank replaces the bits that chose the counter,
+    so different shingles stay different.
+    """
+    count = len(shingles) - -(-len(shingles) * least.numerator // least.denominator) + 1
+    order = (ranks[counter_of(shingles)].astype(np.uint64) << np.uint64(64 - COUNTER_BITS)) | (shingles >> np.uint64(COUNTER_BITS))
+    return np.partition(order, count - 1)[:count].view(np.int64)
+
+
+def rare_shingles(docs: DataFrame, text: str, size: int, ranks: np.ndarray, least: Fraction) -> DataFrame:
+    """``id``, set size ``n``, ``sketch`` and ``rare`` shingles of every text with words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            rows = []
+            for value in batch.column(0).to_pylist():
+                shingles = shingle_set(value, size, known)
+                if len(shingles):
+                    rows.append((set_id(shingles.tobytes()), len(shingles), parity_sketch(shingles), rarest(shingles, ranks, least)))
                 if len(known) > CACHED_WORDS:
                     known.clear()
+            columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(found, pa.list_(pa.int64()))], names=[key, "n_shingles", "id", "bands"])
+                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64())),
+                 pa.array(columns[3], pa.list_(pa.int64()))], names=["id", "n", "sketch", "rare"])
 
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, id long, bands array<long>")
+    return docs.select(text).mapInArrow(run, "id long, n long, sketch array<long>, rare array<long>")
 
 
 def parity_sketch(hashes: np.ndarray) -> np.ndarray:
@@ -112,37 +159,27 @@ def parity_sketch(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketches_allow(n: Column, other_n: Column, sketch: Column, other: Column, least: Fraction) -> Column:
-    """False for pairs whose sketches show a similarity below ``least``.
-
-    Linked sets differ in ``most`` elements at the utmost, and those seldom all
-    flip different bits.  Six standard deviations are left for chance.
-    """
+    """False for pairs whose sketches differ in more bits than linked sets can in elements."""
     most = (n + other_n) * float((1 - least) / (1 + least))
-    half = SKETCH_BITS / 2
-    expected = half * (1 - F.exp(-most / half))
-    bits = sum((F.bit_count(sketch[i].bitwiseXOR(other[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return bits <= F.least(most + 1e-6, expected + 3 * math.sqrt(SKETCH_BITS))
+    return sum((F.bit_count(sketch[i].bitwiseXOR(other[i])) for i in range(SKETCH_BITS // 64)), F.lit(0)) <= most + 1e-6
 
 
 def exact_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """``id``, the set's sorted hashes as bytes, and their ``sketch``."""
+    """``id`` and the set's sorted hashes as bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             rows = []
             for wanted, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shingles = shingle_set(value, size, known)
-                hashes = shingles.tobytes()
+                hashes = shingle_set(value, size, known).tobytes()
                 if set_id(hashes) == wanted:  # else another text with the same key
-                    rows.append((wanted, hashes, parity_sketch(shingles)))
+                    rows.append((wanted, hashes))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
-                                              pa.array([r[1] for r in rows], pa.binary()),
-                                              pa.array([r[2] for r in rows], pa.list_(pa.int64()))],
-                                             names=["id", "hashes", "sketch"])
+                                              pa.array([r[1] for r in rows], pa.binary())], names=["id", "hashes"])
             if len(known) > CACHED_WORDS:
                 known.clear()
 
-    return docs.select("id", text).mapInArrow(run, "id long, hashes binary, sketch array<long>")
+    return docs.select("id", text).mapInArrow(run, "id long, hashes binary")
 
 
 def common_hashes(pairs: DataFrame) -> DataFrame:
@@ -214,7 +251,14 @@ def link_regions(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFr
     return components
 
 
-def group_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5), rows: int = 5,
+def shared_regions(placed: DataFrame) -> DataFrame:
+    """The ``band`` of every region with company; of regions with the same members, one."""
+    return (placed.groupBy("band").agg(F.count("*").alias("members"), F.min("id").alias("a"), F.max("id").alias("b"),
+                                       F.bit_xor(F.xxhash64("id")).alias("all"))
+            .where("a != b").groupBy("members", "a", "b", "all").agg(F.min("band").alias("band")).select("band"))
+
+
+def group_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5),
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -224,21 +268,20 @@ def group_similar(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4,
     own key.  Repeated rows stay.  Null keys count last, so a group has a null
     id only when all its keys are null.  Other columns are ignored.
     """
-    bands = math.ceil(math.log(MISS) / math.log(1 - float(least) ** rows))
-    described = stored(describe_sets(docs, key, text, size, bands, rows), "shingle-sets")
-    # One row per distinct set: equal sets have equal bands.
-    once = (described.where("n_shingles > 0").groupBy("id")
-            .agg(F.min(key).alias(key), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
-    placed = stored(once.select("id", "n", F.explode("bands").alias("band")), "set-bands")
-    crowded = stored(placed.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-                     .where("a != b").select("band"), "regions")
-    members = stored(placed.join(broadcast_small(crowded), "band"), "region-members")
+    described = stored(describe_sets(docs, key, text, size), "shingle-sets")
+    ranks = counter_ranks(described)
+    described = described.where("n_shingles is not null").select(key, "n_shingles", "id")
+    # One row per distinct set.
+    once = stored(rare_shingles(docs, text, size, ranks, least).groupBy("id")
+                  .agg(*(F.first(c).alias(c) for c in ("n", "sketch", "rare"))), "rare-shingles")
+    placed = once.select("id", F.explode("rare").alias("band"))
+    regions = stored(shared_regions(placed), "regions")
+    members = stored(placed.join(broadcast_small(regions), "band").join(once.select("id", "n", "sketch"), "id"), "region-members")
     # Only texts with company are read again, one for each set.
     wanted = stored(described.select(key, "id").join(members.select("id").distinct(), "id")
                     .groupBy("id").agg(F.min(key).alias("wanted_key")), "texts-to-read")
     texts = docs.select(key, text).join(broadcast_small(wanted), F.col(key).eqNullSafe(F.col("wanted_key")))
     sets = stored(exact_sets(texts, text, size), "exact-sets")
-    members = stored(members.join(sets.select("id", "sketch").distinct(), "id"), "sketched-members")
     components = link_regions(members, sets, least)
     grouped = described.select(key, "n_shingles", "id")
     if components is not None:

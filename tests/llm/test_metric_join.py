@@ -65,3 +65,15 @@ def test_sketches_never_part_linked_sets(spark):
         "near", metric_join.sketches_allow(F.col("n"), F.col("n"), F.col("a"), F.col("b"), Fraction(85, 100))).collect()
     assert all(r.near for r in found if r.similarity >= 0.85)
     assert not any(r.near for r in found if r.n == 150 and r.similarity < 0.5)
+
+
+def test_linked_sets_always_share_a_rare_shingle():
+    random = np.random.default_rng(5)
+    ranks = random.permutation(2 ** metric_join.COUNTER_BITS).astype(np.uint32)
+    least = Fraction(85, 100)
+    for size in [*range(1, 60), 500]:
+        for more in range(size // 5 + 2):  # the sets share all but the last ``more`` of each
+            shared = random.integers(0, 2 ** 63, size, np.uint64)
+            a, b = (np.concatenate([shared, random.integers(0, 2 ** 63, n, np.uint64)]) for n in (more, more // 2))
+            if size >= least * (size + more + more // 2):
+                assert np.intersect1d(metric_join.rarest(a, ranks, least), metric_join.rarest(b, ranks, least)).size
