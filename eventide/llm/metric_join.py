@@ -196,8 +196,9 @@ def common_hashes(pairs: DataFrame) -> DataFrame:
 
 def measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (``a``, ``b``, ``na``, ``nb``) with the exact sizes of intersection and union."""
-    with_sets = (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("x")), "a")
-                 .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("y")), "b"))
+    # Each end finds its set on its own, so only sets that a pair needs are shuffled.
+    ends = [sets.withColumnsRenamed({"id": end, "hashes": name}).join(pairs.select("a", "b"), end) for end, name in (("a", "x"), ("b", "y"))]
+    with_sets = ends[0].join(ends[1], ["a", "b"])
     return common_hashes(with_sets).join(pairs, ["a", "b"]).select(
         "a", "b", "common", (F.col("na") + F.col("nb") - F.col("common")).alias("either"))
 
