@@ -18,7 +18,8 @@ many texts share from making regions of them.
 Members of a large group of near copies may all be equally far from a pivot, and
 then no window parts them.  So each set also has a short sketch of parities: every
 element flips one bit, and two sketches never differ in more bits than their sets
-do in elements.  Pairs with sketches too far apart are never formed.
+do in elements.  Pairs with sketches too far apart are never formed.  Longer
+outlines of the same kind then rule out most pairs of large sets.
 """
 
 from __future__ import annotations
@@ -152,10 +153,19 @@ def rare_shingles(docs: DataFrame, text: str, size: int, ranks: np.ndarray, leas
     return docs.select(text).mapInArrow(run, "id long, n long, sketch array<long>, rare array<long>")
 
 
+def parity_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """``bits`` bits as bytes; each element flips one."""
+    return np.packbits((np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
+
+
 def parity_sketch(hashes: np.ndarray) -> np.ndarray:
-    """``SKETCH_BITS`` bits as whole numbers; each element flips one."""
-    bits = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    """``SKETCH_BITS`` parities as whole numbers."""
+    return parity_bits(hashes, SKETCH_BITS).view(np.int64)
+
+
+def outline(hashes: np.ndarray) -> bytes:
+    """Parities in at least one bit for each element, to tell large sets apart too."""
+    return parity_bits(hashes, max(SKETCH_BITS, 2 ** (len(hashes) - 1).bit_length())).tobytes()
 
 
 def sketches_allow(n: Column, other_n: Column, sketch: Column, other: Column, least: Fraction) -> Column:
@@ -165,21 +175,23 @@ def sketches_allow(n: Column, other_n: Column, sketch: Column, other: Column, le
 
 
 def exact_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """``id`` and the set's sorted hashes as bytes."""
+    """``id``, the set's sorted hashes as bytes, and its ``outline``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             rows = []
             for wanted, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes = shingle_set(value, size, known).tobytes()
+                shingles = shingle_set(value, size, known)
+                hashes = shingles.tobytes()
                 if set_id(hashes) == wanted:  # else another text with the same key
-                    rows.append((wanted, hashes))
+                    rows.append((wanted, hashes, outline(shingles)))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
-                                              pa.array([r[1] for r in rows], pa.binary())], names=["id", "hashes"])
+                                              pa.array([r[1] for r in rows], pa.binary()),
+                                              pa.array([r[2] for r in rows], pa.binary())], names=["id", "hashes", "outline"])
             if len(known) > CACHED_WORDS:
                 known.clear()
 
-    return docs.select("id", text).mapInArrow(run, "id long, hashes binary")
+    return docs.select("id", text).mapInArrow(run, "id long, hashes binary, outline binary")
 
 
 def common_hashes(pairs: DataFrame) -> DataFrame:
@@ -194,12 +206,40 @@ def common_hashes(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, common long")
 
 
+def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with the ``column`` of set ``a`` as ``x`` and of set ``b`` as ``y``.
+
+    Each end finds its set on its own, so only values that a pair needs are shuffled.
+    """
+    x = sets.select(F.col("id").alias("a"), F.col(column).alias("x")).join(pairs, "a")
+    y = sets.select(F.col("id").alias("b"), F.col(column).alias("y")).join(pairs.select("a", "b"), "b")
+    return x.join(y, ["a", "b"]).select("a", "b", "na", "nb", "x", "y")
+
+
+def outlines_allow(x: bytes, y: bytes, n: int, least: Fraction) -> bool:
+    """False when sets of ``n`` elements together differ in more bits than linked ones can.
+
+    The longer outline folds to the length of the shorter one.
+    """
+    length = min(len(x), len(y))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(v, np.uint8).reshape(-1, length), axis=0) for v in (x, y)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum()) <= n * (1 - least) / (1 + least)
+
+
+def possible_links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """``pairs`` but for those that the outlines rule out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            na, nb, x, y = (batch.column(i).to_pylist() for i in range(2, 6))
+            near = [outlines_allow(*v, m + n, least) for m, n, *v in zip(na, nb, x, y)]
+            yield batch.select(["a", "b", "na", "nb"]).filter(pa.array(near, pa.bool_()))
+
+    return with_both(pairs, sets, "outline").mapInArrow(run, "a long, b long, na long, nb long")
+
+
 def measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (``a``, ``b``, ``na``, ``nb``) with the exact sizes of intersection and union."""
-    # Each end finds its set on its own, so only sets that a pair needs are shuffled.
-    ends = [sets.withColumnsRenamed({"id": end, "hashes": name}).join(pairs.select("a", "b"), end) for end, name in (("a", "x"), ("b", "y"))]
-    with_sets = ends[0].join(ends[1], ["a", "b"])
-    return common_hashes(with_sets).join(pairs, ["a", "b"]).select(
+    return common_hashes(with_both(pairs, sets, "hashes")).join(pairs, ["a", "b"]).select(
         "a", "b", "common", (F.col("na") + F.col("nb") - F.col("common")).alias("either"))
 
 
@@ -230,7 +270,7 @@ def link_regions(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFr
                          F.when(first, F.col("pivot_n")).otherwise(F.col("n")).alias("nb")).distinct())
         if checked is not None:
             pairs = pairs.join(checked.select("a", "b"), ["a", "b"], "left_anti")
-        measured = stored(measure(stored(pairs, "pairs"), sets), "measured-pairs")
+        measured = stored(measure(stored(possible_links(stored(pairs, "pairs"), sets, least), "possible-links"), sets), "measured-pairs")
         checked = measured if checked is None else checked.union(measured)
         linked = checked.where(F.col("common") * bottom >= F.col("either") * top)
         components = connected_components(linked.select("a", "b"))

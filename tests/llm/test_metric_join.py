@@ -77,3 +77,18 @@ def test_linked_sets_always_share_a_rare_shingle():
             a, b = (np.concatenate([shared, random.integers(0, 2 ** 63, n, np.uint64)]) for n in (more, more // 2))
             if size >= least * (size + more + more // 2):
                 assert np.intersect1d(metric_join.rarest(a, ranks, least), metric_join.rarest(b, ranks, least)).size
+
+
+def test_outlines_part_large_sets_but_never_linked_ones():
+    random = np.random.default_rng(6)
+    least = Fraction(85, 100)
+    for size in (1, 40, 511, 512, 513, 1100, 20_000):
+        for changed in (0, 1, size // 14, size // 12, size // 2):
+            x = random.integers(0, 2 ** 63, size + changed, np.uint64)
+            a, b = x[:size], x[changed:]
+            for b in (b, b[:size - size // 20]):
+                common = len(np.intersect1d(a, b))
+                similarity = common / (len(a) + len(b) - common)
+                allowed = metric_join.outlines_allow(metric_join.outline(a), metric_join.outline(b), len(a) + len(b), least)
+                assert allowed or similarity < 0.85
+                assert not allowed or similarity > 0.5
