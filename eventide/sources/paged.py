@@ -9,8 +9,8 @@ Export services such as warehouses and web APIs give a table's rows only page by
 
 A name may hold one ``*``.  All tables that match are read as one, and ``table_suffix`` has the
 text that ``*`` stands for (empty for a single table).  Conditions on ``table_suffix`` decide which tables
-are asked for pages at all.  Pages are shared out in runs of ``pages_per_task``, so many tasks
-fetch at once, and a task holds one page at a time.  A page is fetched again when the connection
+are asked for pages at all.  Pages are shared out in runs, so many tasks fetch at once, and a task
+holds one page at a time.  Runs grow with the number of pages unless ``pages_per_task`` is given.  A page is fetched again when the connection
 fails.  A name without a table is an error.
 """
 
@@ -31,6 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 SUFFIX = "table_suffix"
 PAGES_PER_TASK = 4
+MOST_TASKS = 1_000
 ATTEMPTS = 5
 
 # Executors need not have this package installed.
@@ -86,7 +87,7 @@ def fetch_again(service: PageService, table: str, page: int, wait: float = 0.5)
 
 
 class PageReader(DataSourceReader):
-    def __init__(self, service: PageService, tables: dict[str, str], pages_per_task: int):
+    def __init__(self, service: PageService, tables: dict[str, str], pages_per_task: int | None = None):
         self.service, self.tables, self.pages_per_task = service, tables, pages_per_task
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
@@ -98,9 +99,10 @@ class PageReader(DataSourceReader):
                 self.tables = {t: s for t, s in self.tables.items() if s in chosen}
 
     def partitions(self) -> list[InputPartition]:
-        runs = [PageRun(table, suffix, first, min(first + self.pages_per_task, pages))
-                for table, suffix in self.tables.items() for pages in [self.service.pages(table)]
-                for first in range(0, pages, self.pages_per_task)]
+        counts = {table: self.service.pages(table) for table in self.tables}
+        run = self.pages_per_task or max(PAGES_PER_TASK, -(-sum(counts.values()) // MOST_TASKS))
+        runs = [PageRun(table, self.tables[table], first, min(first + run, pages))
+                for table, pages in counts.items() for first in range(0, pages, run)]
         return runs or [PageRun("", "", 0, 0)]
 
     def read(self, run: PageRun) -> Iterator[pa.RecordBatch]:
@@ -125,7 +127,7 @@ def register_paged_source(spark: SparkSession, name: str, service: PageService)
             return StructType([StructField(SUFFIX, StringType()), *columns.fields])
 
         def reader(self, schema: StructType) -> DataSourceReader:
-            return PageReader(service, self._found(), int(self.options.get("pages_per_task", PAGES_PER_TASK)))
+            return PageReader(service, self._found(), int(self.options.get("pages_per_task", 0)) or None)
 
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PagedTables)
