@@ -9,7 +9,8 @@ landing would publish.
 
 Multiset comparisons (a row present twice counts twice) are written as one
 grouping of tagged rows rather than joins on wide keys, so NULL fields
-compare equal and no row pair is ever formed.
+compare equal and no row pair is ever formed.  Landed rows are grouped by
+their digests, so their nested records are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.records import parse_record
-from eventide.operators.events import EVENT_IDENTITY_COLUMNS, count_if
+from eventide.operators.events import EVENT_IDENTITY_COLUMNS, count_if, row_digest
 from eventide.operators.flatten import flatten_events
 from eventide.sources.landing import latest_shards, other_day_rows, own_day_rows
 from eventide.spec import (ARRAY_RECORD_COLUMNS, DEFAULT_SPEC, EXPORT_COLUMNS, FACT_COLUMNS,
@@ -120,15 +121,13 @@ def late_event_report(landed: DataFrame) -> DataFrame:
 def duplicate_event_audit(landed: DataFrame) -> DataFrame:
     """Per landed day, in its latest shard: rows, distinct rows, exact repeats,
     distinct events (ignoring the batch position) and re-sent repeats."""
-    latest = latest_shards(landed)
-    by_row = latest.groupBy("land_day", _row(EXPORT_COLUMNS)).agg(F.count(F.lit(1)).alias("n"))
-    ident = [F.col("row")[c] for c in EVENT_IDENTITY_COLUMNS]
-    by_event = by_row.groupBy("land_day", F.struct(*ident).alias("ev")).agg(
-        F.count(F.lit(1)).alias("variants"))
-    rows = by_row.groupBy("land_day").agg(F.sum("n").cast("bigint").alias("rows"),
-                                          F.count(F.lit(1)).alias("distinct_rows"))
-    events = by_event.groupBy("land_day").agg(F.count(F.lit(1)).alias("distinct_events"))
-    return rows.join(events, "land_day").select(
+    copies = latest_shards(landed).select(
+        "land_day", "batch_event_index", row_digest(EVENT_IDENTITY_COLUMNS).alias("event")
+    ).groupBy("land_day", "event", "batch_event_index").agg(F.count(F.lit(1)).alias("n"))
+    per_event = copies.groupBy("land_day", "event").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants"))
+    per_day = per_event.groupBy("land_day").agg(
+        F.sum("n").alias("rows"), F.sum("variants").alias("distinct_rows"), F.count(F.lit(1)).alias("distinct_events"))
+    return per_day.select(
         "land_day", "rows", "distinct_rows",
         (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"), "distinct_events",
         (F.col("distinct_rows") - F.col("distinct_events")).alias("resent_repeats"))
