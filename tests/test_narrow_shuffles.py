@@ -31,6 +31,13 @@ def test_digests_are_equal_exactly_for_equal_rows(spark):
     assert rows.select(row_digest(["p", "q", "r"])).distinct().count() == rows.distinct().count() == 7
 
 
+def test_distinct_events_shuffle_no_unused_records(spark):
+    events = distinct_events(landed(spark))
+    assert events.count() == 3
+    exchanges = [line for line in plan(events.select("event_timestamp")).splitlines() if "Exchange" in line]
+    assert exchanges and not any("event_params" in line for line in exchanges)
+
+
 def test_duplicate_audit_groups_by_digest(spark):
     found = audits.duplicate_event_audit(landed(spark))
     assert [tuple(r) for r in found.collect()] == [("20250301", 4, 3, 1, 3, 0)]
