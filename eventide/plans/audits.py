@@ -93,12 +93,12 @@ def late_event_report(landed: DataFrame) -> DataFrame:
     (UTC+8), the largest delay in hours, and how many were absent from the first attempt."""
     latest = latest_shards(landed)
     starts = _day_start_micros(F.col("land_day"))
-    late_rows = (latest.select("land_day", _row(EXPORT_COLUMNS), "event_timestamp",
+    late_rows = (latest.select("land_day", row_digest(EXPORT_COLUMNS).alias("row"), "event_timestamp",
                                starts.alias("day_start"))
                  .filter(F.col("event_timestamp") < F.col("day_start")))
     first_run = landed.groupBy("land_day").agg(F.min("land_run").alias("land_run"))
-    first_rows = landed.join(first_run, ["land_day", "land_run"], "left_semi").select(
-        "land_day", _row(EXPORT_COLUMNS))
+    first_rows = landed.join(F.broadcast(first_run), ["land_day", "land_run"], "left_semi").select(
+        "land_day", row_digest(EXPORT_COLUMNS).alias("row"))
     tagged = (late_rows.select("land_day", "row",
                                ((F.col("day_start") - F.col("event_timestamp")) / 3.6e9)
                                .alias("delay"), F.lit(1).alias("late"), F.lit(0).alias("first"))

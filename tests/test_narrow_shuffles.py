@@ -44,6 +44,10 @@ def test_duplicate_audit_groups_by_digest(spark):
     assert "sha2(" in plan(found)
 
 
+def test_late_events_are_grouped_by_digest(spark):
+    assert "sha2(" in plan(audits.late_event_report(landed(spark)))
+
+
 def test_latest_shards_do_not_shuffle_landed_rows(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
