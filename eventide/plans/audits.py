@@ -67,8 +67,8 @@ def relanding_diff(landed: DataFrame) -> DataFrame:
     runs = landed.select("land_day", "land_run").distinct()
     nxt = runs.withColumn("next_run", F.lead("land_run").over(
         Window.partitionBy("land_day").orderBy("land_run")))
-    rows = landed.select("land_day", "land_run", _row(EXPORT_COLUMNS)).join(
-        nxt, ["land_day", "land_run"])
+    rows = landed.select("land_day", "land_run", row_digest(EXPORT_COLUMNS).alias("row")).join(
+        F.broadcast(nxt), ["land_day", "land_run"])
     cur = rows.select("land_day", "land_run", "row", F.lit(1).alias("c"), F.lit(0).alias("p"))
     prev = rows.filter(F.col("next_run").isNotNull()).select(
         "land_day", F.col("next_run").alias("land_run"), "row",

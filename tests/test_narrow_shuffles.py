@@ -48,6 +48,12 @@ def test_late_events_are_grouped_by_digest(spark):
     assert "sha2(" in plan(audits.late_event_report(landed(spark)))
 
 
+def test_attempts_are_compared_by_digest(spark):
+    found = audits.relanding_diff(landed(spark))
+    assert sorted(tuple(r) for r in found.collect()) == [("20250301", 1, 4, 4, 0), ("20250301", 2, 4, 0, 0)]
+    assert "sha2(" in plan(found)
+
+
 def test_latest_shards_do_not_shuffle_landed_rows(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
