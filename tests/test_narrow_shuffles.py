@@ -61,3 +61,16 @@ def test_latest_shards_do_not_shuffle_landed_rows(spark):
         assert "BroadcastHashJoin" in plan(latest_shards(landed(spark)))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_large_day_is_landed_by_several_tasks(spark, tmp_path):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "16k")
+    try:
+        shard = spark.range(50_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+        path = land_day_parquet(shard, str(tmp_path), "20250301", files=None, columns=["text"])
+    finally:
+        spark.conf.set(name, before)
+    assert spark.read.parquet(path).count() == 50_000
+    assert len(list((tmp_path / "20250301").glob("*.parquet"))) > 1
