@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.operators.events import EVENT_IDENTITY_COLUMNS, param
+from eventide.operators.events import EVENT_IDENTITY_COLUMNS, param, row_digest
 from eventide.operators.flatten import flatten_events
 from eventide.plans.reports import daily_event_counts
 from eventide.sources.landing import latest_shards, other_day_rows, own_day_rows
@@ -196,10 +196,9 @@ def read_emitted(spark: SparkSession, tables: DedupTables) -> DataFrame:
     return spark.read.schema(tables.events_schema).parquet(tables.events_path).where("NOT corrects")
 
 
-def same_event(a: str, b: str) -> Column:
-    """Whether two aliased tables' rows agree in every column but the batch position."""
-    return F.struct(*[F.col(f"{a}.{c}") for c in EVENT_IDENTITY_COLUMNS]).eqNullSafe(
-        F.struct(*[F.col(f"{b}.{c}") for c in EVENT_IDENTITY_COLUMNS]))
+def with_digest(events: DataFrame) -> DataFrame:
+    """``events`` with ``event``, equal for rows that agree in every column but the batch position."""
+    return events.withColumn("event", row_digest(EVENT_IDENTITY_COLUMNS))
 
 
 def read_event_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -210,20 +209,21 @@ def read_event_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 def _dedup_batch(spark: SparkSession, tables: DedupTables):
     def process(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch.groupBy(*EVENT_IDENTITY_COLUMNS).agg(
-            F.min("batch_event_index").alias("batch_event_index")).select(*EXPORT_COLUMNS)
-        dates = [r[0] for r in candidates.select("event_date").distinct().collect()]
+        dates = [r[0] for r in batch.select("event_date").distinct().collect()]
         if not dates:
             return
-        new = candidates.withColumn("corrects", F.lit(False))
+        # Copies and earlier events are found by digest, so the wide rows are shuffled once.
+        candidates = with_digest(batch).groupBy("event").agg(
+            F.min("batch_event_index").alias("batch_event_index"), *[F.first(c).alias(c) for c in EVENT_IDENTITY_COLUMNS])
+        new = candidates.select(*EXPORT_COLUMNS, F.lit(False).alias("corrects"))
         if _exists(spark, tables.events_path):
             seen = (read_emitted(spark, tables)
                     .filter(F.col("event_date").isin(dates) & (F.col("batch_id") != batch_id)))
-            known = F.col("seen.batch_id").isNotNull()
-            position, earlier = F.col("new.batch_event_index"), F.col("seen.batch_event_index")
+            seen = with_digest(seen).select("event", F.col("batch_event_index").alias("earlier"), F.lit(True).alias("seen"))
+            known = F.col("seen").isNotNull()
+            position, earlier = F.col("batch_event_index"), F.col("earlier")
             lower = position.isNotNull() & (earlier.isNull() | (position < earlier))
-            new = candidates.alias("new").join(seen.alias("seen"), same_event("new", "seen"), "left").where(
-                ~known | lower).select("new.*", known.alias("corrects"))
+            new = candidates.join(seen, "event", "left").where(~known | lower).select(*EXPORT_COLUMNS, known.alias("corrects"))
         (new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id")
          .parquet(tables.events_path))
@@ -285,7 +285,7 @@ def start_event_dedup(spark: SparkSession, landing_root: str, schema: T.StructTy
 def read_dedup_events(spark: SparkSession, tables: DedupTables) -> DataFrame:
     """The deduplicated events with their 30 export columns and the least batch position of their copies."""
     written = spark.read.schema(tables.events_schema).parquet(tables.events_path)
-    lower = written.where("corrects").groupBy(*EVENT_IDENTITY_COLUMNS).agg(F.min("batch_event_index").alias("lowest"))
-    position = F.least("event.batch_event_index", "lower.lowest").alias("batch_event_index")
-    return read_emitted(spark, tables).alias("event").join(lower.alias("lower"), same_event("event", "lower"), "left").select(
-        *[position if c == "batch_event_index" else F.col(f"event.{c}") for c in EXPORT_COLUMNS])
+    lower = with_digest(written.where("corrects")).groupBy("event").agg(F.min("batch_event_index").alias("lowest"))
+    position = F.least("batch_event_index", "lowest").alias("batch_event_index")
+    return with_digest(read_emitted(spark, tables)).join(lower, "event", "left").select(
+        *[position if c == "batch_event_index" else c for c in EXPORT_COLUMNS])
