@@ -73,3 +73,20 @@ def test_installed_functions_and_view_serve_other_sessions(spark, odd_dir):
         assert sorted(map(repr, map(tuple, times.collect()))) == sorted(map(repr, map(tuple, expected.collect())))
     assert install_epoch_functions(spark) == install_epoch_functions(spark)
     assert other.sql("SELECT default.unix_ms_to_timestamp(1) = TIMESTAMP_NTZ'1970-01-01 00:00:00.001'").first()[0]
+
+
+def test_rows_without_member_ids_are_spread_over_tasks(spark, sf0001):
+    history = spark.read.parquet(f"{sf0001}/fact_history.parquet").withColumns(
+        {"user_pseudo_id": F.lit(None).cast("string"), "member_id_custom": F.lit(None).cast("string")})
+    nobody = spark.createDataFrame([("made-up",)], "user_pseudo_id string"), spark.createDataFrame([("made-up",)], "member string")
+    names = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"
+    before = [spark.conf.get(n) for n in names]
+    try:
+        spark.conf.set(names[0], "-1")
+        spark.conf.set(names[1], "false")
+        _, kept = split_denied(history, *nobody)
+        sizes = [r[0] for r in kept.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert sum(sizes) == history.count() and len(sizes) > 1
