@@ -38,6 +38,15 @@ def test_distinct_events_shuffle_no_unused_records(spark):
     assert exchanges and not any("event_params" in line for line in exchanges)
 
 
+def test_distinct_events_take_only_named_columns_along(spark):
+    rows = landed(spark).withColumn("device", F.struct(F.lit("mobile").alias("category"), F.lit("x").alias("language")))
+    rows = rows.withColumn("event_params", F.concat("event_params", F.transform("event_params", lambda p: p.withField("key", F.lit("other")))))
+    events = distinct_events(rows, ["event_timestamp", "device.category"], ["k"])
+    assert sorted((r[0], r[1].asDict(), [p["key"] for p in r[2]]) for r in events.collect()) == [(n, {"category": "mobile"}, ["k"]) for n in range(3)]
+    assert distinct_events(rows, ["event_date"]).count() == 3
+    assert "SortAggregate" not in plan(events)
+
+
 def test_duplicate_audit_groups_by_digest(spark):
     found = audits.duplicate_event_audit(landed(spark))
     assert [tuple(r) for r in found.collect()] == [("20250301", 4, 3, 1, 3, 0)]
