@@ -36,16 +36,17 @@ from pyspark.sql import functions as F
 from eventide.llm.tables import broadcast_small, stored
 from eventide.plans.graphs import connected_components
 
-CACHED_WORDS = 200_000
+# So many rows of a batch are worked on at once, which bounds the memory of a task.
+ROWS_AT_ONCE = 256
 COUNTER_BITS = 18
 SKETCH_BITS = 512
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -54,7 +55,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_set(text: str | None, size: int, known: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles; of all words as one when there are fewer.
 
     Words stand between ASCII white space, and A-Z count as a-z.
@@ -62,12 +63,13 @@ def shingle_set(text: str | None, size: int, known: WordHashes) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     count = max(1, len(words) - size + 1)
     total = np.full(count, min(len(words), size), np.uint64)
     for i in range(min(len(words), size)):
-        total = mixed(total * ODD + hashes[i:i + count])
-    return np.unique(total)
+        total = total * ODD + hashes[i:i + count]
+    total = np.sort(mixed(total))
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def set_id(hashes: bytes) -> int:
@@ -87,19 +89,16 @@ def describe_sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         texts = np.zeros(2 ** COUNTER_BITS, np.int64)
         names = [key, "n_shingles", "id", "counter", "texts"]
         keys = None
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, ids, keys = [], [], batch.column(0)
             for value in batch.column(1).to_pylist():
-                shingles = shingle_set(value, size, known)
+                shingles = shingle_set(value, size)
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles.tobytes()))
                 texts[counter_of(shingles)] += 1
-                if len(known) > CACHED_WORDS:
-                    known.clear()
             none = pa.nulls(len(ids), pa.int64())
             yield pa.RecordBatch.from_arrays([keys, pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), none, none], names=names)
         if keys is not None:
@@ -136,15 +135,12 @@ def rarest(shingles: np.ndarray, ranks: np.ndarray, least: Fraction) -> np.ndarr
 def rare_shingles(docs: DataFrame, text: str, size: int, ranks: np.ndarray, least: Fraction) -> DataFrame:
     """``id``, set size ``n``, ``sketch`` and ``rare`` shingles of every text with words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for value in batch.column(0).to_pylist():
-                shingles = shingle_set(value, size, known)
+                shingles = shingle_set(value, size)
                 if len(shingles):
                     rows.append((set_id(shingles.tobytes()), len(shingles), parity_sketch(shingles), rarest(shingles, ranks, least)))
-                if len(known) > CACHED_WORDS:
-                    known.clear()
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64())),
@@ -177,19 +173,16 @@ def sketches_allow(n: Column, other_n: Column, sketch: Column, other: Column, le
 def exact_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
     """``id``, the set's sorted hashes as bytes, and its ``outline``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for wanted, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shingles = shingle_set(value, size, known)
+                shingles = shingle_set(value, size)
                 hashes = shingles.tobytes()
                 if set_id(hashes) == wanted:  # else another text with the same key
                     rows.append((wanted, hashes, outline(shingles)))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
                                               pa.array([r[1] for r in rows], pa.binary()),
                                               pa.array([r[2] for r in rows], pa.binary())], names=["id", "hashes", "outline"])
-            if len(known) > CACHED_WORDS:
-                known.clear()
 
     return docs.select("id", text).mapInArrow(run, "id long, hashes binary, outline binary")
 
@@ -197,7 +190,7 @@ def exact_sets(docs: DataFrame, text: str, size: int) -> DataFrame:
 def common_hashes(pairs: DataFrame) -> DataFrame:
     """``a``, ``b``, ``common``: the intersection sizes of two sets each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(i)] for i in (2, 3)]
             common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(common, pa.int64())],
@@ -229,7 +222,7 @@ def outlines_allow(x: bytes, y: bytes, n: int, least: Fraction) -> bool:
 def possible_links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """``pairs`` but for those that the outlines rule out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             na, nb, x, y = (batch.column(i).to_pylist() for i in range(2, 6))
             near = [outlines_allow(*v, m + n, least) for m, n, *v in zip(na, nb, x, y)]
             yield batch.select(["a", "b", "na", "nb"]).filter(pa.array(near, pa.bool_()))

@@ -7,6 +7,7 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventide.llm import metric_join
@@ -92,3 +93,10 @@ def test_outlines_part_large_sets_but_never_linked_ones():
                 allowed = metric_join.outlines_allow(metric_join.outline(a), metric_join.outline(b), len(a) + len(b), least)
                 assert allowed or similarity < 0.85
                 assert not allowed or similarity > 0.5
+
+
+def test_a_task_works_on_few_rows_of_a_large_batch_at_once():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(10_000))], names=["doc_id"])
+    parts = list(metric_join.small_batches(iter([batch])))
+    assert max(p.num_rows for p in parts) <= 256
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([batch])
