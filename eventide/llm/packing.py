@@ -12,6 +12,8 @@ import os
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,26 +42,52 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.break_ids = self.tokenizer.encode(_BREAK, add_special_tokens=False).ids
+        # Lower-case ASCII words reach the model unchanged, so they can skip the other steps.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        ending = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        # True for ids that end a run of letters.
+        self.is_last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if ending and token.endswith(ending)]] = True
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
         """Encodes new words by their lower-case stems and the marks after them."""
-        parts = {}
+        parts, marked = {}, {}
         for word in words:
             plain = word.lower() if word.isascii() and "<" not in word else word
-            marked = _MARKED.fullmatch(plain) if plain[-1] in _MARKS else None
-            parts[word] = marked.groups() if marked else (plain,)
-        new = list({p for found in parts.values() for p in found if p not in self.cache})
-        for i in range(0, len(new), 1000):
-            self.cache.update(zip(new[i:i + 1000], self.encode_words(new[i:i + 1000])))
-        for word, found in parts.items():
-            self.cache[word] = b"".join([self.cache[p] for p in found])
+            if plain[-1] in _MARKS and (found := _MARKED.fullmatch(plain)):
+                marked[word] = found.groups()
+            else:
+                parts[word] = plain
+        new = {*parts.values(), *chain.from_iterable(marked.values())}.difference(self.cache)
+        ascii_letters, letters, others = [], [], []
+        for part in new:
+            (others if not part.isalpha() else ascii_letters if part.isascii() else letters).append(part)
+        for some, encode in ((ascii_letters, partial(self.encode_letters, self.plain)),
+                             (letters, partial(self.encode_letters, self.tokenizer)), (others, self.encode_words)):
+            for i in range(0, len(some), 200):
+                self.cache.update(zip(some[i:i + 200], encode(some[i:i + 200])))
+        known = self.cache.__getitem__
+        self.cache.update(zip(parts, map(known, parts.values())))
+        self.cache.update({word: known(stem) + known(marks) for word, (stem, marks) in marked.items()})
+
+    def encode_letters(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+        """Ids of words of letters only, which end where a token says so."""
+        [found] = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = np.flatnonzero(self.is_last[ids]) + 1
+        if len(ends) != len(words):  # a word has several runs, or the tokenizer doesn't mark ends
+            return self.encode_words(words)
+        packed, ends = ids.tobytes(), (4 * ends).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word: of all in one text, or one by one where breaks don't part them."""

@@ -28,6 +28,15 @@ def test_word_ids_equal_the_plain_tokenizers(monkeypatch):
         assert found == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_ascii_words_skip_the_tokenizers_costly_steps():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "Some PLAIN words, unheardofly antidisestablishing ones"
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.encode([","])
+    encoder.tokenizer = None
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == expected
+
+
 def test_packing_keeps_every_token_once_without_padding(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)],
