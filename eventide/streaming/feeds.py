@@ -16,8 +16,8 @@ checkpoint, so it can stop after any file and resume where it left off:
   can maintain per-day event counts and session summaries from the new
   events of each batch.
 
-Days touched by a batch are the only values brought to the driver (a short
-list of day keys); all rows stay in Spark.
+Days touched by a batch, and for the deduplicating stream its file names, are the
+only values brought to the driver; all rows stay in Spark.
 """
 
 from __future__ import annotations
@@ -207,13 +207,21 @@ def read_event_counts(spark: SparkSession, counts_path: str) -> DataFrame:
         "event_date", "event_name", "events", "clients", "anonymous_events")
 
 
-def _dedup_batch(spark: SparkSession, tables: DedupTables):
+def landed_files(spark: SparkSession, landing_root: str, schema: T.StructType, files) -> DataFrame:
+    """The rows of ``files``, named as in ``_metadata.file_path``; other files aren't opened."""
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing_root)
+            .where(F.col("_metadata.file_path").isin(files)))
+
+
+def _dedup_batch(spark: SparkSession, landing_root: str, tables: DedupTables):
     def process(batch: DataFrame, batch_id: int) -> None:
-        dates = [r[0] for r in batch.select("event_date").distinct().collect()]
-        if not dates:
+        # A batch's columns are all read whichever are asked for, so it has only these two.
+        dates, files = batch.agg(F.collect_set("event_date"), F.collect_set("file")).first()
+        if not files:
             return
+        landed = landed_files(spark, landing_root, tables.schema, files).select(*EXPORT_COLUMNS)
         # Copies and earlier events are found by digest, so the wide rows are shuffled once.
-        candidates = with_digest(batch).groupBy("event").agg(
+        candidates = with_digest(landed).groupBy("event").agg(
             F.min("batch_event_index").alias("batch_event_index"), *[F.first(c).alias(c) for c in EVENT_IDENTITY_COLUMNS])
         new = candidates.select(*EXPORT_COLUMNS, F.lit(False).alias("corrects"))
         if _exists(spark, tables.events_path):
@@ -277,8 +285,9 @@ def start_event_dedup(spark: SparkSession, landing_root: str, schema: T.StructTy
     day, so a replayed batch replaces its own output and earlier events are
     found by reading only the days the batch touches.
     """
-    stream = landing_stream(spark, landing_root, schema, files_per_batch).select(*EXPORT_COLUMNS)
-    return _start(stream.writeStream.foreachBatch(_dedup_batch(spark, tables)), checkpoint,
+    stream = landing_stream(spark, landing_root, schema, files_per_batch).select(
+        "event_date", F.col("_metadata.file_path").alias("file"))
+    return _start(stream.writeStream.foreachBatch(_dedup_batch(spark, landing_root, tables)), checkpoint,
                   available_now)
 
 

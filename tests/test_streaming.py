@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.sources.tables import read_fact
+from eventide.streaming import feeds
 from eventide.streaming.feeds import (DedupTables, LandingLayout, read_dedup_events,
                                       read_event_counts, start_event_dedup, start_fact_refresh,
                                       start_file_feed)
@@ -81,3 +82,22 @@ def test_dedup_counts_each_event_once_across_attempts(spark, scratch, landed_row
     assert first > -1 and run() == 10
     found = read_dedup_events(spark, tables).where("event_date = '20250301'").select("batch_event_index").distinct()
     assert [r[0] for r in found.collect()] == [-1]
+
+
+def test_dedup_batches_carry_no_records(spark, scratch, landed_rows, monkeypatch):
+    """All columns of a batch are read to find its days, so it holds only days and file names."""
+    schema, pick = landed_rows
+    root, found = f"{scratch}/landed 100%", []
+    tables = DedupTables(f"{scratch}/events", schema)
+    made = feeds._dedup_batch
+
+    def watched(*args):
+        process = made(*args)
+        return lambda batch, batch_id: (found.append(batch.columns), process(batch, batch_id))
+
+    monkeypatch.setattr(feeds, "_dedup_batch", watched)
+    for day in ("20250301", "20250302"):
+        _land(pick[day], root, day, 1)
+        start_event_dedup(spark, root, schema, tables, f"{scratch}/cp").awaitTermination()
+    assert found == [["event_date", "file"]] * 2
+    assert read_dedup_events(spark, tables).count() == 10
